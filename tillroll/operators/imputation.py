@@ -130,8 +130,10 @@ def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False) -
 
 
 def _mean(total: str, count: str) -> Column:
-    """Exact sum / count, cast to double last; NULL for an empty group."""
-    return (F.col(total) / F.nullif(F.col(count), F.lit(0))).cast("double")
+    """Exact decimal sum divided by the count in double precision (a decimal
+    division of a wide sum would be cut to six places); NULL for an empty
+    group."""
+    return F.col(total).cast("double") / F.nullif(F.col(count), F.lit(0)).cast("double")
 
 
 def hierarchical_clipped_mean(clipped: DataFrame) -> DataFrame:
@@ -176,9 +178,11 @@ def complete_rows(facts: DataFrame) -> DataFrame:
 def mean_level(facts: DataFrame, number: int) -> DataFrame:
     """One mean level (2-7) by a plain grouped aggregate."""
     keys = level(number).keys
-    return complete_rows(facts).groupBy(*keys).agg(
-        F.avg("price").cast("double").alias("avg_price"),
-        F.avg("quantity").cast("double").alias("avg_quantity"))
+    return (complete_rows(facts).groupBy(*keys)
+            .agg(F.sum("price").alias("sp"), F.sum("quantity").alias("sq"),
+                 F.count(F.lit(1)).alias("n"))
+            .select(*keys, _mean("sp", "n").alias("avg_price"),
+                    _mean("sq", "n").alias("avg_quantity")))
 
 
 def mean_levels(facts: DataFrame) -> dict[int, DataFrame]:
