@@ -28,7 +28,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillroll.operators.sizing import broadcast_if_small
 
@@ -116,7 +115,9 @@ def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False) -
     category's modes and clipped price and quantity."""
     base = facts.filter(F.col("global_product_id").isNotNull()
                         & F.col("primary_category_id").isNotNull())
-    m = modes.withColumnRenamed("primary_category_id", "_mode_category")
+    # One row per category: broadcast when small, so the base rows are never
+    # shuffled by a (possibly hot) category.
+    m = broadcast_if_small(modes.withColumnRenamed("primary_category_id", "_mode_category"))
     joined = base.join(m, base["primary_category_id"] == m["_mode_category"], "left")
     quantity_kept = F.col("price") if as_written else None
     return joined.withColumns({
@@ -185,24 +186,40 @@ def mean_level(facts: DataFrame, number: int) -> DataFrame:
                     _mean("sq", "n").alias("avg_quantity")))
 
 
-def mean_levels(facts: DataFrame) -> dict[int, DataFrame]:
-    """Levels 2-7 from one scan: a grouping-sets aggregate whose grouping id
-    tells the levels apart (never their NULL keys)."""
-    key_cols: list[str] = []
-    for lv in MEAN_LEVELS:
-        key_cols.extend(k for k in lv.keys if k not in key_cols)
+def mean_level_stats(facts: DataFrame) -> DataFrame:
+    """Sums and counts for levels 2-7 from one scan: a grouping-sets
+    aggregate whose grouping id (``gid``) tells the levels apart (never their
+    NULL keys)."""
     sets = [[F.col(k) for k in lv.keys] for lv in MEAN_LEVELS]
-    stats = (complete_rows(facts).groupingSets(sets, *key_cols)
-             .agg(F.sum("price").alias("sp"), F.sum("quantity").alias("sq"),
-                  F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
-    out = {}
+    return (complete_rows(facts).groupingSets(sets, *_level_key_columns())
+            .agg(F.sum("price").alias("sp"), F.sum("quantity").alias("sq"),
+                 F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
+
+
+def _level_key_columns() -> list[str]:
+    cols: list[str] = []
     for lv in MEAN_LEVELS:
-        # grouping_id sets bit (len-1-i) for each key column i left out of the set
-        gid = sum(1 << (len(key_cols) - 1 - i) for i, k in enumerate(key_cols)
-                  if k not in lv.keys)
-        out[lv.number] = stats.filter(F.col("gid") == gid).select(
-            *lv.keys, _mean("sp", "n").alias("avg_price"), _mean("sq", "n").alias("avg_quantity"))
-    return out
+        cols.extend(k for k in lv.keys if k not in cols)
+    return cols
+
+
+def level_gid(number: int) -> int:
+    """grouping_id of a level: bit (len-1-i) is set for each key column i the
+    level leaves out."""
+    cols = _level_key_columns()
+    keys = level(number).keys
+    return sum(1 << (len(cols) - 1 - i) for i, k in enumerate(cols) if k not in keys)
+
+
+def levels_from_stats(stats: DataFrame) -> dict[int, DataFrame]:
+    return {lv.number: stats.filter(F.col("gid") == level_gid(lv.number)).select(
+        *lv.keys, _mean("sp", "n").alias("avg_price"), _mean("sq", "n").alias("avg_quantity"))
+        for lv in MEAN_LEVELS}
+
+
+def mean_levels(facts: DataFrame) -> dict[int, DataFrame]:
+    """Levels 2-7 from one grouping-sets aggregate."""
+    return levels_from_stats(mean_level_stats(facts))
 
 
 # ---------------------------------------------------------------------------
@@ -210,12 +227,12 @@ def mean_levels(facts: DataFrame) -> dict[int, DataFrame]:
 
 
 def attach_levels(facts: DataFrame, levels: dict[int, DataFrame],
-                  checked_broadcast: bool = False) -> DataFrame:
+                  broadcast_levels: frozenset[int] = frozenset()) -> DataFrame:
     """Add ``l{n}_price`` and ``l{n}_quantity`` for n = 1..7 to each fact row.
 
     Each level has one row per key combination, so rows never multiply.
-    With ``checked_broadcast`` the level tables (which should already be
-    materialised) are broadcast when their measured size allows.
+    Levels in ``broadcast_levels`` have been measured small by the caller and
+    are broadcast; the others are left to the planner.
     """
     out = facts
     for lv in LEVELS:
@@ -224,8 +241,8 @@ def attach_levels(facts: DataFrame, levels: dict[int, DataFrame],
             *[F.col(k).alias(f"_l{lv.number}_{k}") for k in lv.keys],
             F.col("avg_price").alias(f"l{lv.number}_price"),
             F.col("avg_quantity").alias(f"l{lv.number}_quantity"))
-        if checked_broadcast:
-            renamed = broadcast_if_small(renamed)
+        if lv.number in broadcast_levels:
+            renamed = F.broadcast(renamed)
         cond = None
         for k in lv.keys:
             c = out[k] == renamed[f"_l{lv.number}_{k}"]
@@ -289,13 +306,14 @@ def item_total_contribution(as_written: bool = False) -> Column:
 def with_receipt_sums(rows: DataFrame, as_written: bool = False) -> DataFrame:
     """Add ``_item_sum``: per receipt, the sum of item contributions.
 
-    A window over ``receipt_id``: fact rows come out of the receipt join
-    hash-partitioned by ``receipt_id``, so the window reuses that partitioning
-    and only sorts; a window frame holds one receipt's lines.
+    Sums are aggregated per receipt (combined map-side, so a receipt with
+    very many lines is never buffered in one task) and joined back on
+    ``receipt_id``; adaptive execution can split a hot receipt on the row side.
     """
-    return rows.withColumn(
-        "_item_sum",
-        F.sum(item_total_contribution(as_written)).over(Window.partitionBy("receipt_id")))
+    sums = (rows.groupBy(F.col("receipt_id").alias("_sum_receipt_id"))
+            .agg(F.sum(item_total_contribution(as_written)).alias("_item_sum")))
+    return rows.join(sums, rows["receipt_id"].eqNullSafe(sums["_sum_receipt_id"]), "left") \
+        .drop("_sum_receipt_id")
 
 
 def imputed_total(as_written: bool = False) -> Column:

@@ -51,6 +51,24 @@ def retailer_lookup(retailers: DataFrame) -> DataFrame:
         DIMENSION_BROADCAST_ROWS)
 
 
+def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str,
+                        right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, written as an
+    inner join plus the unmatched left rows.
+
+    In a left outer join, adaptive execution can split only the left side's
+    skewed partitions; here a key that holds a large share of the *right*
+    side (one receipt with very many lines, a large group of copied item
+    rows) is split too, as both sides of an inner join can be. The anti join
+    reuses the same shuffle of ``right``. NULL keys match nothing and keep
+    their left row, as in the outer join.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_rk"))
+    unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataFrame,
                        items: DataFrame, brands: DataFrame, retailers: DataFrame,
                        keep_customer_key: bool = False) -> DataFrame:
@@ -59,8 +77,10 @@ def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataF
     Join order keeps the big shuffles on their natural keys: detail lines meet
     their item values on ``receipt_item_id``; receipts meet customers on
     ``customer_id`` (a hot guest account is split by AQE's skew handling);
-    the two then meet on ``receipt_id``. Brands and retailers are lookup tables
-    and are broadcast after a size check.
+    the two then meet on ``receipt_id``. The two line joins are written so
+    that a hot key on either side can be split (see ``left_join_skew_safe``).
+    Brands and retailers are lookup tables and are broadcast after a size
+    check.
     """
     r = clean_receipts(receipts).select(
         F.col("id").alias("receipt_id"), "customer_id", "retailer_id", "total_price", "created_at")
@@ -68,11 +88,12 @@ def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataF
                          "education", "state")
     rc = r.join(c, r["customer_id"] == c["customer_key"], "left")
 
-    lines = (details.select("receipt_item_id", F.col("receipt_id").alias("_line_receipt_id"),
-                            "global_product_id", "brand_id", "primary_category_id",
-                            "secondary_category_id", "tertiary_category_id")
-             .join(clean_items(items), "receipt_item_id", "left"))
-    facts = rc.join(lines, rc["receipt_id"] == lines["_line_receipt_id"], "left")
+    d = details.select("receipt_item_id", F.col("receipt_id").alias("_line_receipt_id"),
+                       "global_product_id", "brand_id", "primary_category_id",
+                       "secondary_category_id", "tertiary_category_id")
+    i = clean_items(items).withColumnRenamed("receipt_item_id", "_item_id")
+    lines = left_join_skew_safe(d, i, "receipt_item_id", "_item_id").drop("_item_id")
+    facts = left_join_skew_safe(rc, lines, "receipt_id", "_line_receipt_id")
 
     b = brand_names(brands)
     facts = facts.join(b, facts["brand_id"] == b["_brand_key"], "left")

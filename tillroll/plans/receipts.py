@@ -18,6 +18,7 @@ from tillroll.functions.cleaning import clean_measure, sentinel_to_null as _sent
 from tillroll.functions.datetime import age_in_years, utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators import receipts as rc
+from tillroll.operators import sizing as imp_sizing
 from tillroll.operators.ordering import with_position
 from tillroll.sinks.catalog import create_table_if_absent, replace_table
 from tillroll.sources.tables import read_table, read_tables
@@ -239,13 +240,15 @@ class Imputation:
     """Fact rows with all seven levels attached.
 
     With ``materialize`` the fact rows are persisted (they feed the modes, the
-    levels and the final rows) and the small level tables are persisted and
-    counted, so each can be broadcast after a size check. ``release`` drops
-    whatever was persisted.
+    levels and the final rows); the level-1 table and the grouping-sets
+    statistics of levels 2-7 are persisted and their row counts measured in
+    one job each, and every level table found small enough is broadcast.
+    ``release`` drops whatever was persisted.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_written: bool = False,
-                 materialize: bool = False):
+                 materialize: bool = False,
+                 broadcast_rows: int = imp_sizing.DEFAULT_BROADCAST_ROWS):
         self.spark = spark
         self.as_written = as_written
         self.materialize = materialize
@@ -255,19 +258,26 @@ class Imputation:
         facts = rc.receipt_item_facts(t["receipts"], t["customers"], t["receiptitemdetails"],
                                       t["receiptitems"], t["brands"], t["retailers"],
                                       keep_customer_key=True)
-        self.facts = self._keep(facts, StorageLevel.MEMORY_AND_DISK)
+        self.facts = self._keep(facts)
         modes = self._keep(imp.category_mode(self.facts))
         level1 = self._keep(imp.hierarchical_clipped_mean(
             imp.clip_to_mode(self.facts, modes, as_written)))
-        self.levels = {1: level1}
-        for number, df in imp.mean_levels(self.facts).items():
-            self.levels[number] = self._keep(df)
-        self.rows = imp.attach_levels(self.facts, self.levels, checked_broadcast=materialize)
-
-    def _keep(self, df: DataFrame, level=StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+        stats = self._keep(imp.mean_level_stats(self.facts))
+        self.levels = {1: level1, **imp.levels_from_stats(stats)}
+        small: set[int] = set()
+        if materialize:
+            if level1.limit(broadcast_rows + 1).count() <= broadcast_rows:
+                small.add(1)
+            sizes = {r["gid"]: r["count"] for r in stats.groupBy("gid").count().collect()}
+            for lv in imp.MEAN_LEVELS:
+                if sizes.get(imp.level_gid(lv.number), 0) <= broadcast_rows:
+                    small.add(lv.number)
+        self.rows = imp.attach_levels(self.facts, self.levels, frozenset(small))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        df = df.persist(level)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._kept.append(df)
         return df
 
@@ -320,13 +330,14 @@ def imputation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact row with the sum of its receipt's item prices (a window over
-    receipt_id, which the fact rows are already partitioned by)."""
-    from pyspark.sql.window import Window
+    """Each fact row with the sum of its receipt's item prices. The sums are
+    aggregated per receipt and joined back, which gives every row of a
+    receipt the same value without holding a receipt's rows in one task."""
     facts = _facts(spark, data_dir)
-    return facts.select("receipt_id", "receipt_item_id", "price",
-                        F.sum("price").over(Window.partitionBy("receipt_id"))
-                        .alias("receipt_price_sum"))
+    sums = facts.groupBy(F.col("receipt_id").alias("_rid")).agg(
+        F.sum("price").alias("receipt_price_sum"))
+    return facts.join(sums, facts["receipt_id"] == sums["_rid"], "left").select(
+        "receipt_id", "receipt_item_id", "price", "receipt_price_sum")
 
 
 def imputation_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
