@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cleaning import clean_measure
-from tillroll.operators.sizing import broadcast_if_small
-
-# Lookup tables stay small (a fixed number of rows); above this many rows they
-# are joined by shuffle instead of broadcast.
-DIMENSION_BROADCAST_ROWS = 1_000_000
 
 
 def clean_receipts(receipts: DataFrame) -> DataFrame:
@@ -38,17 +33,19 @@ def text_key(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
+# Lookup tables (brands, retailers, categories) are plain scans of stored
+# files: the planner broadcasts such a scan only when its size estimate, taken
+# from the files, is under spark.sql.autoBroadcastJoinThreshold, and shuffles
+# it otherwise. No job is spent counting them.
+
+
 def brand_names(brands: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        brands.select(text_key("id").alias("_brand_key"), F.col("name").alias("brand_name")),
-        DIMENSION_BROADCAST_ROWS)
+    return brands.select(text_key("id").alias("_brand_key"), F.col("name").alias("brand_name"))
 
 
 def retailer_lookup(retailers: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        retailers.select(text_key("id").alias("_retailer_key"),
-                         F.col("id").alias("matched_retailer_id"), "retailer_type"),
-        DIMENSION_BROADCAST_ROWS)
+    return retailers.select(text_key("id").alias("_retailer_key"),
+                            F.col("id").alias("matched_retailer_id"), "retailer_type")
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str,
@@ -59,12 +56,13 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str,
     In a left outer join, adaptive execution can split only the left side's
     skewed partitions; here a key that holds a large share of the *right*
     side (one receipt with very many lines, a large group of copied item
-    rows) is split too, as both sides of an inner join can be. The anti join
-    reuses the same shuffle of ``right``. NULL keys match nothing and keep
-    their left row, as in the outer join.
+    rows) is split too, as both sides of an inner join can be, and the anti
+    join sees each right key once. NULL keys match nothing and keep their
+    left row, as in the outer join.
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
-    keys = right.select(F.col(right_key).alias("_rk"))
+    # Distinct keys are combined map-side, so a hot key ships as one row.
+    keys = right.select(F.col(right_key).alias("_rk")).distinct()
     unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -181,10 +179,8 @@ def category_names(rows: DataFrame, categories: DataFrame,
     categories per id; a row whose id names two categories fails the job
     instead of picking one of them.
     """
-    names = broadcast_if_small(
-        categories.groupBy(text_key("id").alias("_cat_key"))
-        .agg(F.min("name").alias("_cat_name"), F.count(F.lit(1)).alias("_cat_n")),
-        DIMENSION_BROADCAST_ROWS)
+    names = (categories.groupBy(text_key("id").alias("_cat_key"))
+             .agg(F.min("name").alias("_cat_name"), F.count(F.lit(1)).alias("_cat_n")))
     out = rows
     for id_col, name_col in zip(id_cols, name_cols):
         n = names.select(F.col("_cat_key").alias(f"_k_{name_col}"),
