@@ -158,3 +158,21 @@ def test_csv_export_round_trip(spark, scale, scratch_dir):
     def trunc(r):
         return tuple(v.replace(microsecond=0) if hasattr(v, "microsecond") else v for v in r)
     assert sorted(map(trunc, back.collect()), key=str) == sorted(map(trunc, master.collect()), key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_column_profile(spark, scale):
+    d = sf_dir(scale)
+    expected = []
+    for f in ref.inventory(d):
+        header, records = ref.header_and_records(f)
+        if header is None:
+            continue
+        for i, n in enumerate(header):
+            vals = [r[i] if i < len(r) else None for r in records]
+            present = [v for v in vals if v is not None]
+            expected.append((f["path"], i + 1, n, len(records), sum(v == "" for v in vals),
+                             sum(v is None for v in vals), len({v for v in present if v != ""}),
+                             max((len(v) for v in present), default=None),
+                             ref.inferred(vals, bool(records))))
+    assert rows(jobs.column_profile(spark, d)) == sorted(expected, key=str)

@@ -142,3 +142,32 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     schema = rows.schema
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).option("timestampNTZFormat", fmt).csv(path))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every landed CSV column: data records, empty cells, cells
+    missing from short records, distinct non-empty values, the longest cell
+    and the inferred type.
+
+    Distinct values are counted exactly by Spark's two-level distinct
+    aggregation, so no column's values are ever gathered in one task.
+    """
+    p = parsed(spark, data_dir)
+    cells = csv_text.long_cells(p)
+    value = F.col("value")
+    stats = cells.groupBy("path", "position").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(value == "", 1)).alias("empty_cells"),
+        F.count(F.when(value.isNull(), 1)).alias("missing_cells"),
+        F.count_distinct(F.nullif(value, F.lit(""))).alias("distinct_values"),
+        F.max(F.length(value)).alias("max_length"))
+    types = ops.inferred_types(p)
+    out = types.join(stats, ["path", "position"], "left")
+    return out.select(
+        "path", "position", "column_name",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("empty_cells", F.lit(0)).cast("long").alias("empty_cells"),
+        F.coalesce("missing_cells", F.lit(0)).cast("long").alias("missing_cells"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        F.col("max_length").cast("int").alias("max_length"),
+        "inferred_type")

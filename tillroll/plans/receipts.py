@@ -258,11 +258,11 @@ class Imputation:
         facts = rc.receipt_item_facts(t["receipts"], t["customers"], t["receiptitemdetails"],
                                       t["receiptitems"], t["brands"], t["retailers"],
                                       keep_customer_key=True)
-        self.facts = self._keep(facts)
-        modes = self._keep(imp.category_mode(self.facts))
-        level1 = self._keep(imp.hierarchical_clipped_mean(
+        self.facts = self.keep(facts)
+        modes = self.keep(imp.category_mode(self.facts))
+        level1 = self.keep(imp.hierarchical_clipped_mean(
             imp.clip_to_mode(self.facts, modes, as_written)))
-        stats = self._keep(imp.mean_level_stats(self.facts))
+        stats = self.keep(imp.mean_level_stats(self.facts))
         self.levels = {1: level1, **imp.levels_from_stats(stats)}
         small: set[int] = set()
         if materialize:
@@ -274,7 +274,7 @@ class Imputation:
                     small.add(lv.number)
         self.rows = imp.attach_levels(self.facts, self.levels, frozenset(small))
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -393,7 +393,9 @@ def write_report(spark: SparkSession, data_dir: str, table: str, as_of=None,
                  as_written: bool = False) -> DataFrame:
     imputation = Imputation(spark, data_dir, as_written=as_written, materialize=True)
     try:
-        rows = report_rows(imputation, as_of)
+        # The global sort samples its input before it shuffles; keeping the
+        # finished rows lets the sample and the write read them once.
+        rows = imputation.keep(report_rows(imputation, as_of))
         ordered = to_labels(rows).orderBy(F.col("`Customer - id`").asc_nulls_first(),
                                           F.col("`Receipt - id`").asc_nulls_first())
         stored = replace_table(ordered, table)

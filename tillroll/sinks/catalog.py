@@ -1,23 +1,44 @@
-"""Catalog tables written by the jobs."""
+"""Catalog tables written by the jobs.
+
+A stored table is written to a fresh folder under the shared folder (see
+``tillroll.session.shared_dir``) and the catalog name is then pointed at it.
+Replacing a table never depends on what an earlier process left in the
+warehouse, and readers of the old folder are not disturbed while the new one
+is written.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import run_dir
+
 
 def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_path(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _write_fresh(df: DataFrame, name: str, fmt: str) -> str:
+    location = run_dir(df.sparkSession, f"table-{name}")
+    df.write.mode("errorifexists").format(fmt).save(location)
+    return location
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Store ``df`` as catalog table ``name``, replacing earlier contents, and
     return the stored table."""
     spark = df.sparkSession
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    location = _write_fresh(df, name, fmt)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+    spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION {quote_path(location)}")
     return spark.table(name)
 
 
@@ -26,5 +47,7 @@ def create_table_if_absent(df: DataFrame, name: str, fmt: str = "parquet") -> Da
     stored table either way. Reruns never duplicate rows."""
     spark = df.sparkSession
     if not table_exists(spark, name):
-        df.write.mode("ignore").format(fmt).saveAsTable(name)
+        location = _write_fresh(df, name, fmt)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} USING {fmt} "
+                  f"LOCATION {quote_path(location)}")
     return spark.table(name)
