@@ -1,5 +1,4 @@
-"""Hand-sized cases: the imputation boundaries, the worksheet's original
-rules, scalar rules, and a real folder of CSV files."""
+"""Hand-sized cases: the imputation boundaries, the as-written rules, scalar rules, and a real folder of CSV files."""
 
 import datetime as dt
 import json

@@ -104,7 +104,7 @@ def clip(value: Column, mode: Column, replacement: Column | None = None) -> Colu
     """``value`` when it is less than CLIP_GAP above ``mode``; ``mode`` when it
     is more than CLIP_GAP above; NULL at exactly CLIP_GAP or when either is
     NULL. ``replacement`` substitutes the kept value (used to reproduce the
-    worksheet, which kept the price when clipping quantities)."""
+    as-written level 1, which keeps the price when clipping quantities)."""
     kept = value if replacement is None else replacement
     gap = value - mode
     return F.when(gap < CLIP_GAP, kept).when(gap > CLIP_GAP, mode)
@@ -319,7 +319,7 @@ def with_receipt_sums(rows: DataFrame, as_written: bool = False) -> DataFrame:
 def imputed_total(as_written: bool = False) -> Column:
     total = F.col("total_price")
     if as_written:
-        # The worksheet's bounds: exactly 1000 matches neither branch.
+        # As-written bounds: exactly 1000 matches neither branch.
         return (F.when(total.isNull() | (total > PRICE_LIMIT), F.col("_item_sum"))
                 .when(total < PRICE_LIMIT, total.cast("double")))
     return F.when(total_needs_imputing(), F.col("_item_sum")).otherwise(total.cast("double"))
@@ -327,6 +327,6 @@ def imputed_total(as_written: bool = False) -> Column:
 
 def total_imputed_flag(as_written: bool = False) -> Column:
     if as_written:
-        # The worksheet flags only a NULL total; an outlier is replaced unflagged.
+        # As written, only a NULL total is flagged; an outlier is replaced unflagged.
         return F.col("total_price").isNull()
     return total_needs_imputing()

@@ -48,7 +48,7 @@ def inferred_types(parsed: DataFrame) -> DataFrame:
         F.count(F.when(nonempty, 1)).alias("_n"),
         F.bool_and(~nonempty | is_int).alias("_int"),
         F.bool_and(~nonempty | is_num).alias("_num"))
-    heads = csv_text.header_positions(parsed.withColumn("_has_rows", F.size("records") > 0),
+    heads = csv_text.header_positions(parsed.withColumn("_has_rows", F.col("n_records") > 0),
                                       keep=["path", "_has_rows"])
     out = heads.join(votes, ["path", "position"], "left")
     kind = (F.when(~F.col("_has_rows"), "string")

@@ -413,7 +413,8 @@ def receipt_report(spark: SparkSession, data_dir: str, as_of=None,
 
 def receipt_report_as_written(spark: SparkSession, data_dir: str, as_of=None,
                               table: str = "receipt_report_as_written") -> DataFrame:
-    """The report with the worksheet's original rules, kept for comparison."""
+    """The report under its as-written rules (see ``imputation``), kept to compare
+    with the corrected report."""
     return write_report(spark, data_dir, table, as_of, as_written=True)
 
 

@@ -45,24 +45,26 @@ def cell_texts(record: str | Column) -> Column:
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
-    """Files with ``header`` (array of names) and ``records`` (array of data
-    records, each an array of cells). Files without any record get a NULL
-    header and no records."""
+    """Files with ``header`` (array of names), ``record_texts`` (the data
+    records, still unsplit) and ``n_records``. Files without any record get a
+    NULL header and no records. Cells are split only after the records are
+    exploded to one row each (``data_records``), so a large file never holds
+    all its cells in one row."""
     recs = files.withColumn("_recs", record_texts("content"))
     return recs.withColumn(
         "header", F.when(F.size("_recs") > 0, cell_texts(F.element_at("_recs", 1)))
     ).withColumn(
-        "records", F.transform(F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))),
-                               lambda r: cell_texts(r))
-    ).drop("_recs")
+        "record_texts", F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
+    ).withColumn("n_records", F.size("record_texts").cast("long")).drop("_recs")
 
 
 def data_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per data record: ``record_no`` from 1 and ``cells``."""
     keep = keep or ["path"]
-    return parsed.select(*keep, "header",
-                         F.posexplode("records").alias("record_no", "cells")) \
-        .withColumn("record_no", (F.col("record_no") + 1).cast("long"))
+    return (parsed.select(*keep, "header",
+                          F.posexplode("record_texts").alias("record_no", "_text"))
+            .withColumn("record_no", (F.col("record_no") + 1).cast("long"))
+            .withColumn("cells", cell_texts("_text")).drop("_text"))
 
 
 def cell_at(cells: Column, i: Column) -> Column:

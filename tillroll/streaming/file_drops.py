@@ -39,8 +39,7 @@ def _load_batch(out_dir: str):
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "table_name").parquet(f"{out_dir}/tables"))
         log = parsed.select("file_id", "path", "table_name",
-                            F.coalesce(F.size("records"), F.lit(0)).cast("long")
-                            .alias("records_loaded"),
+                            F.col("n_records").alias("records_loaded"),
                             F.lit(batch_id).alias("batch_id"))
         (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out_dir}/load_log"))
