@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import broadcast_if_small
 
 # Values above these limits are treated as implausible and imputed.
 PRICE_LIMIT = 1000
@@ -110,14 +109,21 @@ def clip(value: Column, mode: Column, replacement: Column | None = None) -> Colu
     return F.when(gap < CLIP_GAP, kept).when(gap > CLIP_GAP, mode)
 
 
-def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False) -> DataFrame:
+def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False,
+                 broadcast_modes: bool = False) -> DataFrame:
     """Level 1 base rows (UPC and primary category present) with their
-    category's modes and clipped price and quantity."""
+    category's modes and clipped price and quantity.
+
+    ``broadcast_modes`` is for callers that have measured the modes table
+    (one row per category) as small: the base rows are then never shuffled by
+    a possibly hot category. Otherwise adaptive execution picks the join
+    strategy from the modes' real size and splits a hot category if shuffled.
+    """
     base = facts.filter(F.col("global_product_id").isNotNull()
                         & F.col("primary_category_id").isNotNull())
-    # One row per category: broadcast when small, so the base rows are never
-    # shuffled by a (possibly hot) category.
-    m = broadcast_if_small(modes.withColumnRenamed("primary_category_id", "_mode_category"))
+    m = modes.withColumnRenamed("primary_category_id", "_mode_category")
+    if broadcast_modes:
+        m = F.broadcast(m)
     joined = base.join(m, base["primary_category_id"] == m["_mode_category"], "left")
     quantity_kept = F.col("price") if as_written else None
     return joined.withColumns({

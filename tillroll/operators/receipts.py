@@ -49,20 +49,23 @@ def retailer_lookup(retailers: DataFrame) -> DataFrame:
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str,
-                        right_key: str) -> DataFrame:
+                        right_key: str, right_keys: DataFrame | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, written as an
     inner join plus the unmatched left rows.
 
     In a left outer join, adaptive execution can split only the left side's
     skewed partitions; here a key that holds a large share of the *right*
     side (one receipt with very many lines, a large group of copied item
-    rows) is split too, as both sides of an inner join can be, and the anti
-    join sees each right key once. NULL keys match nothing and keep their
-    left row, as in the outer join.
+    rows) is split too, as both sides of an inner join can be. Unmatched left
+    rows come from an anti join against the distinct right keys, combined
+    map-side so a hot key ships as one row. ``right_keys`` (one column, the
+    key) can name a cheaper source of those keys than ``right`` itself, such
+    as one column of the base table ``right`` was built from. NULL keys match
+    nothing and keep their left row, as in the outer join.
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
-    # Distinct keys are combined map-side, so a hot key ships as one row.
-    keys = right.select(F.col(right_key).alias("_rk")).distinct()
+    source = right.select(right_key) if right_keys is None else right_keys
+    keys = source.select(F.col(source.columns[0]).alias("_rk")).distinct()
     unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -90,8 +93,12 @@ def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataF
                        "global_product_id", "brand_id", "primary_category_id",
                        "secondary_category_id", "tertiary_category_id")
     i = clean_items(items).withColumnRenamed("receipt_item_id", "_item_id")
-    lines = left_join_skew_safe(d, i, "receipt_item_id", "_item_id").drop("_item_id")
-    facts = left_join_skew_safe(rc, lines, "receipt_id", "_line_receipt_id")
+    lines = left_join_skew_safe(d, i, "receipt_item_id", "_item_id",
+                                right_keys=items.select("receipt_item_id")).drop("_item_id")
+    # Every detail line is kept in ``lines``, so its receipt ids are the
+    # details' own: the anti join needs one column of one table.
+    facts = left_join_skew_safe(rc, lines, "receipt_id", "_line_receipt_id",
+                                right_keys=details.select("receipt_id"))
 
     b = brand_names(brands)
     facts = facts.join(b, facts["brand_id"] == b["_brand_key"], "left")

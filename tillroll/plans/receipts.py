@@ -260,8 +260,10 @@ class Imputation:
                                       keep_customer_key=True)
         self.facts = self.keep(facts)
         modes = self.keep(imp.category_mode(self.facts))
+        small_modes = materialize and \
+            modes.limit(broadcast_rows + 1).count() <= broadcast_rows
         level1 = self.keep(imp.hierarchical_clipped_mean(
-            imp.clip_to_mode(self.facts, modes, as_written)))
+            imp.clip_to_mode(self.facts, modes, as_written, broadcast_modes=small_modes)))
         stats = self.keep(imp.mean_level_stats(self.facts))
         self.levels = {1: level1, **imp.levels_from_stats(stats)}
         small: set[int] = set()
