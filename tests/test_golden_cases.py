@@ -191,3 +191,19 @@ def test_unique_header_names(spark):
                                "h array<string>")
     got = [r[0] for r in df.select(unique_with_suffix("h")).collect()]
     assert got == [["v", "vaa", "va"], ["sku", "skua", "sku_a"], ["a", "aa", "aaa"]]
+
+
+def test_hot_key_join_forms_agree(spark):
+    from tillroll.operators.receipts import left_join_skew_safe
+    # One key holds most right rows; some left keys are NULL or unmatched.
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "k long, l string")
+    right = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 7)],
+                                  "rk long, v long")
+    from tillroll.operators.receipts import hottest_key_rows
+    assert hottest_key_rows(a=right.select("rk"), b=left.select("k")) == {"a": 50, "b": 1}
+    plain = left_join_skew_safe(left, right, "k", "rk", split=False)
+    split = left_join_skew_safe(left, right, "k", "rk", split=True)
+    measured = left_join_skew_safe(left, right, "k", "rk")
+    expect = sorted(map(tuple, left.join(right, left["k"] == right["rk"], "left").collect()), key=str)
+    for df in (plain, split, measured):
+        assert sorted(map(tuple, df.select("k", "l", "rk", "v").collect()), key=str) == expect
