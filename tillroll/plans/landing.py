@@ -123,12 +123,12 @@ def export_json(rows: DataFrame, out_dir: str, client: str = "testorg") -> str:
 
 def sparse_json_export(spark: SparkSession, data_dir: str, client: str = "testorg",
                        out_dir: str | None = None) -> DataFrame:
-    """Write the master table as JSON Lines and return the written records
-    read back, with the path they were written to."""
+    """Write the master table as JSON Lines to ``<out_dir>/<client>.json`` and
+    return the written records read back from that path (``export_json``
+    returns the path itself)."""
     rows = ops.master_rows(inventory(spark, data_dir), MASTER_COLUMNS)
     path = export_json(rows, out_dir or run_dir(spark, "json-export"), client)
-    return spark.read.text(path).select(F.col("value").alias("record")) \
-        .withColumn("_path", F.lit(path)).drop("_path")
+    return spark.read.text(path).select(F.col("value").alias("record"))
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
