@@ -166,10 +166,10 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
                        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(feature_cols)]).first()
     span = max(float(bounds[f"hi{i}"]) - float(bounds[f"lo{i}"]) for i in range(d)) or 1.0
     diameter = span * math.sqrt(d)
-    # First radius: a quarter of the side of a cube expected to hold ~need rows
-    # if spread evenly. Starting small lets rows in dense regions settle before
-    # their cells grow large; sparse regions take a few more rounds.
-    r = max(span * (need / n_train) ** (1.0 / d) / 4.0, span * 1e-6)
+    # First radius: half the side of a cube expected to hold ~need rows if
+    # spread evenly. A smaller start lets rows in dense regions settle with
+    # fewer candidates at the price of more rounds for sparse ones.
+    r = max(span * (need / n_train) ** (1.0 / d) / 2.0, span * 1e-6)
 
     pending = test.select(F.col(id_col).alias("test_id"),
                           *[F.col(c).cast("double").alias(f"q{i}") for i, c in enumerate(feature_cols)])
