@@ -106,7 +106,7 @@ def test_warehouse_append_and_rerun(spark, scale, scratch_dir):
     audit = {r["table_name"]: (r["rows_before"], r["rows_after"], r["rows_loaded"])
              for r in loaders.load_audit(spark, d, **where).collect()}
     assert audit == {ref.table_name(f["file_name"]): (appendable(f), 2 * appendable(f), appendable(f))
-                     for f, _, _ in counts.values()}
+                     for f, header, _ in counts.values() if header is not None}
 
 
 def test_long_value_rejects_whole_file(spark, scratch_dir):
