@@ -45,6 +45,7 @@ CASES = [
     ("retailers_per_customer", sql.RETAILERS_PER_CUSTOMER_SQL),
     ("customer_receipt_summary", sql.CUSTOMER_RECEIPT_SUMMARY_SQL),
     ("ordered_report", sql.ORDERED_REPORT_SQL),
+    ("imputation_by_retailer_type", sql.IMPUTATION_BY_RETAILER_TYPE_SQL),
 ]
 
 

@@ -457,3 +457,18 @@ def ctas_if_absent(spark: SparkSession, data_dir: str,
     """Store the retailers-per-customer answer for a dashboard unless the
     table already exists; return the stored rows."""
     return create_table_if_absent(retailers_per_customer(spark, data_dir), table)
+
+
+def imputation_by_retailer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load the cascade fills, per retailer type (NULL for
+    receipts without a matched retailer): report rows, distinct receipts,
+    receipts whose total was imputed, and item rows whose price or quantity
+    was imputed."""
+    rows = Imputation(spark, data_dir).rows
+    total_flag = imp.total_imputed_flag()
+    return rows.groupBy("retailer_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("receipt_id").alias("receipts"),
+        F.count_distinct(F.when(total_flag, F.col("receipt_id"))).alias("receipts_total_imputed"),
+        F.count(F.when(imp.price_needs_imputing(), 1)).alias("rows_price_imputed"),
+        F.count(F.when(imp.quantity_needs_imputing(), 1)).alias("rows_quantity_imputed"))

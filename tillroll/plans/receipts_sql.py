@@ -337,3 +337,13 @@ SELECT row_number() OVER (ORDER BY customer_id DESC NULLS FIRST) AS position, cu
        max_total
 FROM (SELECT customer_id, max(CAST(NULLIF(total_price, '(null)') AS DECIMAL(18,4))) AS max_total
       FROM receipts GROUP BY customer_id)"""
+
+IMPUTATION_BY_RETAILER_TYPE_SQL = f"""WITH {_FACTS}
+SELECT retailer_type, count(*) AS rows, count(DISTINCT receipt_id) AS receipts,
+  count(DISTINCT CASE WHEN total_price IS NULL OR total_price > 1000 THEN receipt_id END)
+    AS receipts_total_imputed,
+  count(CASE WHEN receipt_item_id IS NOT NULL AND (price IS NULL OR price > 1000) THEN 1 END)
+    AS rows_price_imputed,
+  count(CASE WHEN receipt_item_id IS NOT NULL AND (quantity IS NULL OR quantity > 50) THEN 1 END)
+    AS rows_quantity_imputed
+FROM facts GROUP BY retailer_type"""
