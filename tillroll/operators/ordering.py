@@ -6,50 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows per range bucket when numbering rows.
-ROWS_PER_BUCKET = 1_000_000
+from tillroll.session import ensure_checkpoint_dir
 
 
 def with_position(df: DataFrame, key: str, descending: bool = False,
-                  nulls_first: bool = False, name: str = "position",
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows 1, 2, ... in the order of the numeric column ``key``.
+                  nulls_first: bool = False, name: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... in the order of the column ``key``.
 
-    Rows are cut into ranges at approximate quantiles of ``key``; each range
-    is numbered by a window partitioned by range, and the ranges' row counts
-    (one number per range) give each range's offset. The result is exact; the
-    quantiles only balance the ranges. Ties in ``key`` are numbered in an
-    unspecified order.
+    Spark deals the rows out in ranges of the order, each range is numbered on
+    its own, and a small table of the ranges' sizes gives each its offset. Ties
+    in ``key`` are ordered by a hash of the row, so that even one value held by a
+    large share of the rows spreads over several ranges.
     """
-    n = df.count()
-    n_buckets = max(1, -(-n // rows_per_bucket))
-    bounds: list = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(df.approxQuantile(key, probs, 0.001)))
-    k = F.col(key)
-    bounds_lit = F.array(*[F.lit(b) for b in bounds]).cast(f"array<{df.schema[key].dataType.simpleString()}>")
-    if descending:
-        rng = F.size(F.filter(bounds_lit, lambda b: b > k))
-    else:
-        rng = F.size(F.filter(bounds_lit, lambda b: b < k))
-    # NULL keys form a range of their own, first or last.
-    null_range = -1 if nulls_first else len(bounds) + 1
-    bucketed = df.withColumn("_range", F.when(k.isNull(), F.lit(null_range)).otherwise(rng))
-
-    sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
-    offsets, running = {}, 0
-    for r in sorted(sizes):
-        offsets[r] = running
-        running += sizes[r]
-    offset = F.lit(0).cast("long")
-    for r, off in offsets.items():
-        offset = F.when(F.col("_range") == r, F.lit(off)).otherwise(offset)
-
-    order = k.desc_nulls_first() if descending else k.asc_nulls_last()
-    if descending and not nulls_first:
-        order = k.desc_nulls_last()
-    if not descending and nulls_first:
-        order = k.asc_nulls_first()
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return bucketed.withColumn(name, (offset + local).cast("long")).drop("_range")
+    kind = ("desc" if descending else "asc") + ("_nulls_first" if nulls_first else "_nulls_last")
+    order = [getattr(F.col(key), kind)(), F.col("_tie")]
+    ensure_checkpoint_dir(df.sparkSession)
+    # kept, since Spark samples the ranges anew whenever it plans them
+    ranged = (df.withColumn("_tie", F.xxhash64(*df.columns)).repartitionByRange(*order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").count()
+               .select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(offsets, "_range")
+            .withColumn(name, (F.col("_offset") + F.col("_place")).cast("long"))
+            .drop("_tie", "_range", "_offset", "_place"))
