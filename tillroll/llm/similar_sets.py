@@ -37,6 +37,8 @@ COUNTED_AT_ONCE = 4_000_000
 FREQUENT_SHINGLES = 200_000
 #: Fewest texts that make a shingle frequent.
 FREQUENT_FROM = 16
+#: 64-bit words of the bit map that tells which texts are wanted.
+WANTED_WORDS = 1 << 19
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -142,7 +144,21 @@ def _possible(percent: int):
     return _needed(percent) <= F.least(F.col("n"), F.col("m"), 1 + F.least(F.expr("n - pos - 1"), F.expr("m - pos_m - 1")))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def _texts_of(sets: DataFrame, measured: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each set in `sets`.
+
+    A bit map of the wanted texts, of 4 MB at most, first keeps most others out of the shuffle.
+    """
+    wanted = stored(measured.join(sets, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+                    .select("set_id", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")), "wanted")
+    place = lambda key: F.pmod(F.shiftright(key, 6), F.lit(WANTED_WORDS)).cast("int")
+    bit = lambda key: F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")
+    bits = wanted.groupBy(place("key").alias("word")).agg(F.bit_or(bit("key")).alias("bits"))
+    likely = docs.join(F.broadcast(bits), place("text_key") == F.col("word")).where(F.col("bits").bitwiseAND(bit("text_key")) != 0)
+    return likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("set_id", "text")
+
+
+def _compared(pairs: DataFrame, measured: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The exact number of shingles that each pair (a, b) has in common."""
     def overlap(batches):
         for batch in batches:
@@ -151,9 +167,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in ("a", "b", "n", "m")] + [pa.array(common, pa.int64())], ["a", "b", "n", "m", "common"])
 
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "n", "m", "text_a", "text_b")
-            .mapInArrow(overlap, "a long, b long, n int, m int, common long"))
+    pairs = stored(pairs, "pairs")
+    texts = stored(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), measured, docs), "texts")
+    return stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                  .select("a", "b", "n", "m", "text_a", "text_b")
+                  .mapInArrow(overlap, "a long, b long, n int, m int, common long"), "compared")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
@@ -175,17 +193,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
     measured = stored(_measured(docs, size), "measured")
     shared = stored(_shared(_postings(docs, size, percent, _frequent(docs, size))), "shared")
 
-    chosen = (measured.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("set_id", "row.*"))
-    texts = stored(docs.join(chosen.toDF("set_id", "id", "key"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-                   .select("set_id", "text"), "texts")
-
     pivots = shared.groupBy("token").agg(F.min(F.struct("pos", "set_id", "n")).alias("p")).select(
         "token", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("m"), F.col("p.pos").alias("pos_m"))
     with_pivot = shared.join(pivots, "token")
     first = (with_pivot.where("set_id <> pivot").where(_possible(percent))
              .select(F.col("set_id").alias("a"), F.col("pivot").alias("b"), "n", "m").distinct())
-    known = stored(_compared(first, texts, size), "compared")
+    known = _compared(first, measured, docs, size)
     linked = F.col("common") >= _needed(percent)
     links = known.where(linked).select("a", "b")
     groups = components(links)
@@ -205,7 +218,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
             .where("label <> label_m and (n < m or n = m and a < b)").where(_possible(percent))
             .where(F.least("common", "common_m") + F.least(F.expr("n - common"), F.expr("m - common_m")) >= _needed(percent))
             .select("a", "b", "n", "m").distinct())
-    more = _compared(rest, texts, size).where(linked).select("a", "b")
+    more = _compared(rest, measured, docs, size).where(linked).select("a", "b")
     groups = components(links.union(more))
 
     grouped = (measured.where("set_id is not null").join(groups.toDF("set_id", "label"), "set_id", "left")
