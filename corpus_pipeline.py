@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillroll.llm.decontamination import find_passages, is_contaminated
 from tillroll.llm.languages import UNDETERMINED, identify, learn_languages
 from tillroll.llm.packing import pack_texts
-from tillroll.llm.similar_sets import similar_groups
+from tillroll.llm.similar_sets import without_copies
 from tillroll.llm.stored import stored
 from tillroll.sources.tables import read_table
 
@@ -35,18 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id in each group of near-copies, and one of its repeated rows.
-
-    Documents without words are alone in their groups; only their repeated rows go."""
-    groups = similar_groups(docs)
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    kept = (groups.where("group_id is not null").groupBy("group_id").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key")
-            .union(groups.where("group_id is null").select("doc_id", "text_key")))
-    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = kept.select(name.alias("_name"), F.col("text_key").alias("_key"))
-    same = Window.partitionBy("_name", "_key").orderBy("_key")
-    return (docs.withColumns({"_name": name, "_key": F.xxhash64("text")}).join(kept, ["_name", "_key"], "semi")
-            .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns))
+    """Keeps the document of the smallest id in each group of near-copies."""
+    return without_copies(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

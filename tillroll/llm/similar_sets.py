@@ -144,18 +144,25 @@ def _possible(percent: int):
     return _needed(percent) <= F.least(F.col("n"), F.col("m"), 1 + F.least(F.expr("n - pos - 1"), F.expr("m - pos_m - 1")))
 
 
-def _texts_of(sets: DataFrame, measured: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text of each set in `sets`.
+def maybe_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Adds `maybe` to rows with a text_key: false only if `wanted` lacks that key.
 
-    A bit map of the wanted texts, of 4 MB at most, first keeps most others out of the shuffle.
+    A bit map of the keys, of 8 MB at most, tells: few other rows need to be shuffled for a join.
     """
+    place = F.pmod(F.shiftright("text_key", 6), F.lit(WANTED_WORDS)).cast("int")
+    bit = F.expr("shiftleft(1L, cast(pmod(text_key, 64) as int))")
+    bits = wanted.groupBy(place.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (docs.withColumn("_place", place).join(F.broadcast(bits), F.col("_place") == F.col("_word"), "left")
+            .withColumn("maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_place", "_word", "_bits"))
+
+
+def _texts_of(sets: DataFrame, measured: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text of each set in `sets`."""
     wanted = stored(measured.join(sets, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-                    .select("set_id", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")), "wanted")
-    place = lambda key: F.pmod(F.shiftright(key, 6), F.lit(WANTED_WORDS)).cast("int")
-    bit = lambda key: F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")
-    bits = wanted.groupBy(place("key").alias("word")).agg(F.bit_or(bit("key")).alias("bits"))
-    likely = docs.join(F.broadcast(bits), place("text_key") == F.col("word")).where(F.col("bits").bitwiseAND(bit("text_key")) != 0)
-    return likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("set_id", "text")
+                    .select("set_id", "row.*"), "wanted")
+    return (maybe_among(docs, wanted).where("maybe")
+            .join(wanted.toDF("set_id", "id", "key"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+            .select("set_id", "text"))
 
 
 def _compared(pairs: DataFrame, measured: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -229,6 +236,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
     return grouped.join(smallest, "group_id").select(columns).union(alone.select(columns))
 
 
+def without_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """Keeps one document of each group of similar ones: that of the smallest id, and of its repeated rows one.
+
+    Texts without words have no copies and stay. Columns stay as they are.
+    """
+    groups = stored(similar_groups(docs, size, percent).where("group_id is not null"), "groups")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    crowded = groups.groupBy("group_id").agg(F.count("*").alias("n"), F.min(row).alias("first")).where("n > 1")
+    decided = stored(groups.join(crowded, "group_id").select("doc_id", "text_key", (row == F.col("first")).alias("stays")).distinct(), "decided")
+    columns = docs.columns
+    marked = maybe_among(docs.select(F.struct(*columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key")), decided)
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    same = Window.partitionBy("name", "text_key").orderBy("text_key")
+    checked = (marked.where("maybe").withColumn("name", name)
+               .join(decided.select(name.alias("name"), "text_key", "stays"), ["name", "text_key"], "left")
+               .withColumn("copy", F.row_number().over(same)).where("stays is null or stays and copy = 1"))
+    return marked.where("not maybe").select("row.*").union(checked.select("row.*"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, similarity 0.75."""
     return similar_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
