@@ -34,9 +34,7 @@ from tillroll.sources.tables import read_table
 #: Shingles held at most while counting frequent ones in a task.
 COUNTED_AT_ONCE = 4_000_000
 #: Frequent shingles whose order is kept; it steers the work, not the result.
-FREQUENT_SHINGLES = 200_000
-#: Fewest texts that make a shingle frequent.
-FREQUENT_FROM = 16
+FREQUENT_SHINGLES = 1_000_000
 #: 64-bit words of the bit map that tells which texts are wanted.
 WANTED_WORDS = 1 << 19
 
@@ -81,7 +79,7 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
             yield repeated(held)
 
     top = (docs.select("text").mapInArrow(count, "token long, n long")
-           .groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_FROM)
+           .groupBy("token").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES).select("token").toArrow())
     return top["token"].to_numpy().view(np.uint64)[::-1]
 
@@ -90,7 +88,7 @@ def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
     """Each set's rarest shingles, as many as a similar set can't all lack."""
     order = np.argsort(frequent)
     known, rank = frequent[order], order
-    maybe = np.zeros(1 << 22, bool)
+    maybe = np.zeros(1 << 24, bool)
     maybe[(known & np.uint64(len(maybe) - 1)).astype(np.int64)] = True
 
     def rarest(batches):
