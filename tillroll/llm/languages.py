@@ -84,14 +84,14 @@ class LanguageModel:
 def fit(profiles: np.ndarray, labels: list, steps: int = 150, rate: float = 8.0) -> LanguageModel:
     """Fits one logistic regression per bit of the languages' codewords."""
     languages = sorted(set(labels))
-    codes = codewords(len(languages))
+    codes = codewords(len(languages)).astype(profiles.dtype)
     own = np.array([languages.index(x) for x in labels])
-    share = (1 / np.bincount(own))[own, None] / len(languages)
+    share = ((1 / np.bincount(own))[own, None] / len(languages)).astype(profiles.dtype)
     wanted = codes[own]
-    weights, bias = np.zeros((profiles.shape[1], codes.shape[1])), np.zeros(codes.shape[1])
+    weights, bias = np.zeros((profiles.shape[1], codes.shape[1]), profiles.dtype), np.zeros(codes.shape[1], profiles.dtype)
     for _ in range(steps):
         pull = share * wanted / (1 + np.exp(np.clip(wanted * (profiles @ weights + bias), -30, 30)))
-        weights += rate * (profiles.T @ pull - 1e-5 * weights)
+        weights += np.float32(rate) * (profiles.T @ pull - np.float32(1e-5) * weights)
         bias += pull.sum(axis=0)
     right = (share * ((profiles @ weights + bias) * wanted > 0)).sum(axis=0)
     trust = np.maximum(right - 0.5, 0.01)

@@ -28,13 +28,15 @@ from pyspark.sql.window import Window
 
 from tillroll.llm.components import components
 from tillroll.llm.stored import stored
-from tillroll.llm.words import UNSPACED, find_words, mix, shingle_sets
+from tillroll.llm.words import UNSPACED, find_words, in_slices, mix, shingle_sets
 from tillroll.sources.tables import read_table
 
 #: Shingles held at most while counting frequent ones in a task.
 COUNTED_AT_ONCE = 4_000_000
 #: Frequent shingles whose order is kept; it steers the work, not the result.
 FREQUENT_SHINGLES = 1_000_000
+#: Texts from which on a shingle is hot, so that its list is too long for one task.
+HOT_FROM = 1000
 #: 64-bit words of the bit map that tells which texts are wanted.
 WANTED_WORDS = 1 << 19
 
@@ -46,7 +48,7 @@ def _set_id(shingles: np.ndarray) -> int:
 def _measured(docs: DataFrame, size: int) -> DataFrame:
     """Set size and set id of each text; the id is null where it has no words."""
     def measure(batches):
-        for batch in batches:
+        for batch in in_slices(batches, "text"):
             sets = list(shingle_sets(find_words(batch["text"], UNSPACED), size))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["text_key"],
@@ -58,8 +60,8 @@ def _measured(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, f"doc_id {kind}, text_key long, n_shingles long, set_id long")
 
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """The most frequent shingles, rarest first: counts over all texts, of
+def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The most frequent shingles, rarest first, and how many of them are not hot: counts over all texts, of
     shingles that occur more than once among those a task holds at a time."""
     def count(batches):
         def repeated(held):
@@ -68,7 +70,7 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
                 [pa.array(token[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["token", "n"])
 
         held, total = [], 0
-        for batch in batches:
+        for batch in in_slices(batches, "text"):
             for shingles in shingle_sets(find_words(batch["text"], UNSPACED), size):
                 held.append(shingles)
                 total += len(shingles)
@@ -80,11 +82,11 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
 
     top = (docs.select("text").mapInArrow(count, "token long, n long")
            .groupBy("token").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES).select("token").toArrow())
-    return top["token"].to_numpy().view(np.uint64)[::-1]
+           .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES).toArrow())
+    return top["token"].to_numpy().view(np.uint64)[::-1], int((top["n"].to_numpy() < HOT_FROM).sum())
 
 
-def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, mild: int) -> DataFrame:
     """Each set's rarest shingles, as many as a similar set can't all lack."""
     order = np.argsort(frequent)
     known, rank = frequent[order], order
@@ -93,21 +95,23 @@ def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
     def rarest(batches):
         seen = set()
-        for batch in batches:
+        for batch in in_slices(batches, "text"):
             rows = []
             for shingles in shingle_sets(find_words(batch["text"], UNSPACED), size):
                 n = len(shingles)
                 if not n or (key := _set_id(shingles)) in seen:
                     continue
                 seen.add(key)
+                hot = 0
                 common = maybe[(shingles & np.uint64(len(maybe) - 1)).astype(np.int64)]
                 if common.any():
                     at = np.minimum(np.searchsorted(known, shingles[common]), len(known) - 1)
                     common[common] = known[at] == shingles[common]
                     ranks = rank[np.searchsorted(known, shingles[common])]
+                    hot = int((ranks >= mild).sum())
                     shingles = np.concatenate((shingles[~common], shingles[common][np.argsort(ranks)]))
                 kept = n - -(-percent * n // 100) + 1
-                rows.append((key, n, n - int(common.sum()), shingles[:kept].view(np.int64)))
+                rows.append((key, n, n - hot, shingles[:kept].view(np.int64)))
             key, n, rare, tokens = zip(*rows, strict=True) if rows else ((), (), (), ())
             offsets = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
@@ -117,19 +121,19 @@ def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
     return (docs.select("text").mapInArrow(rarest, "set_id long, n long, rare long, tokens array<long>")
             .select("set_id", F.col("n").cast("int"), "rare", F.posexplode("tokens").alias("pos", "token"))
-            .select("token", "set_id", "n", "pos", (F.col("pos") >= F.col("rare")).alias("frequent")))
+            .select("token", "set_id", "n", "pos", (F.col("pos") >= F.col("rare")).alias("hot")))
 
 
 def _shared(postings: DataFrame) -> DataFrame:
     """The postings of shingles that two sets or more have listed.
 
-    A frequent shingle is known to be shared, so its list is dealt out over many tasks.
+    A hot shingle is known to be shared, so its list is dealt out over many tasks.
     """
-    part = F.when(F.col("frequent"), F.pmod(F.hash("set_id"), F.lit(997))).otherwise(0)
+    part = F.when(F.col("hot"), F.pmod(F.hash("set_id"), F.lit(997))).otherwise(0)
     entries = Window.partitionBy("token", "part")
     return (postings.withColumn("part", part)
             .withColumn("low", F.min("set_id").over(entries)).withColumn("high", F.max("set_id").over(entries))
-            .where("frequent or low < high").select("token", "set_id", "n", "pos"))
+            .where("hot or low < high").select("token", "set_id", "n", "pos"))
 
 
 def _needed(percent: int):
@@ -142,39 +146,34 @@ def _possible(percent: int):
     return _needed(percent) <= F.least(F.col("n"), F.col("m"), 1 + F.least(F.expr("n - pos - 1"), F.expr("m - pos_m - 1")))
 
 
-def maybe_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Adds `maybe` to rows with a text_key: false only if `wanted` lacks that key.
+def maybe_among(docs: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Adds `maybe` to rows: false only if the column `key` (a hash) of `wanted` lacks theirs.
 
     A bit map of the keys, of 8 MB at most, tells: few other rows need to be shuffled for a join.
     """
-    place = F.pmod(F.shiftright("text_key", 6), F.lit(WANTED_WORDS)).cast("int")
-    bit = F.expr("shiftleft(1L, cast(pmod(text_key, 64) as int))")
+    place = F.pmod(F.shiftright(key, 6), F.lit(WANTED_WORDS)).cast("int")
+    bit = F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")
     bits = wanted.groupBy(place.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return (docs.withColumn("_place", place).join(F.broadcast(bits), F.col("_place") == F.col("_word"), "left")
             .withColumn("maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_place", "_word", "_bits"))
 
 
-def _texts_of(sets: DataFrame, measured: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text of each set in `sets`."""
-    wanted = stored(measured.join(sets, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
-                    .select("set_id", "row.*"), "wanted")
-    return (maybe_among(docs, wanted).where("maybe")
-            .join(wanted.toDF("set_id", "id", "key"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-            .select("set_id", "text"))
-
-
 def _compared(pairs: DataFrame, measured: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The exact number of shingles that each pair (a, b) has in common."""
     def overlap(batches):
-        for batch in batches:
+        for batch in in_slices(batches, "text_a"):
             sets = [shingle_sets(find_words(batch[c], UNSPACED), size) for c in ("text_a", "text_b")]
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in ("a", "b", "n", "m")] + [pa.array(common, pa.int64())], ["a", "b", "n", "m", "common"])
 
     pairs = stored(pairs, "pairs")
-    texts = stored(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), measured, docs), "texts")
-    return stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    row_key = F.xxhash64("doc_id", "text_key").alias("row_key")
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    rows = stored(measured.join(sets, "set_id").groupBy("set_id").agg(F.min(row_key).alias("row_key")), "rows")
+    texts = stored(maybe_among(docs.select(row_key, "text"), rows, "row_key").where("maybe").select("row_key", "text"), "texts")
+    return stored(pairs.join(rows.toDF("a", "key_a"), "a").join(rows.toDF("b", "key_b"), "b")
+                  .join(texts.toDF("key_a", "text_a"), "key_a").join(texts.toDF("key_b", "text_b"), "key_b")
                   .select("a", "b", "n", "m", "text_a", "text_b")
                   .mapInArrow(overlap, "a long, b long, n int, m int, common long"), "compared")
 
@@ -196,7 +195,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_key"))
     measured = stored(_measured(docs, size), "measured")
-    shared = stored(_shared(_postings(docs, size, percent, _frequent(docs, size))), "shared")
+    shared = stored(_shared(_postings(docs, size, percent, *_frequent(docs, size))), "shared")
 
     pivots = shared.groupBy("token").agg(F.min(F.struct("pos", "set_id", "n")).alias("p")).select(
         "token", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("m"), F.col("p.pos").alias("pos_m"))
@@ -244,7 +243,7 @@ def without_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     crowded = groups.groupBy("group_id").agg(F.count("*").alias("n"), F.min(row).alias("first")).where("n > 1")
     decided = stored(groups.join(crowded, "group_id").select("doc_id", "text_key", (row == F.col("first")).alias("stays")).distinct(), "decided")
     columns = docs.columns
-    marked = maybe_among(docs.select(F.struct(*columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key")), decided)
+    marked = maybe_among(docs.select(F.struct(*columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key")), decided, "text_key")
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     same = Window.partitionBy("name", "text_key").orderBy("text_key")
     checked = (marked.where("maybe").withColumn("name", name)

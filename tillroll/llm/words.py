@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
@@ -72,6 +73,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(batches, column: str, slice_bytes: int = 4 * PIECE_BYTES):
+    """Cuts record batches so that the texts of `column` in a slice have about `slice_bytes` at most, or are one text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            limit = slice_bytes + (ends[first - 1] if first else 0)
+            last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def find_words(texts: pa.Array, table: np.ndarray) -> Words:
     """Hashes all words of a string column; A-Z count as a-z."""
     data, offsets = text_bytes(texts)
