@@ -100,6 +100,9 @@ def master_column_names(parsed: DataFrame) -> DataFrame:
     heads = parsed.filter(F.col("header").isNotNull()).select(
         "path", F.posexplode(numbered_repeats("header")).alias("i", "name"))
     heads = heads.withColumn("safe", safe_column_name("name"))
+    # two names of one file may have become one
+    again = F.row_number().over(Window.partitionBy("path", "safe").orderBy("i"))
+    heads = heads.withColumn("safe", F.when(again > 1, F.concat_ws("__", "safe", again)).otherwise(F.col("safe")))
     distinct = heads.select("safe").distinct()
     rank = F.dense_rank().over(Window.partitionBy(F.lower("safe")).orderBy(
         F.col("safe").cast("binary")))
@@ -113,9 +116,9 @@ def master_rows(files: DataFrame, columns: list[str] | None = None) -> DataFrame
     """All records of all files stacked by column name, with provenance,
     exact repeats removed (NULL equal to NULL).
 
-    ``columns`` fixes the data columns and their order (a column no file holds
-    is all NULL); without it the distinct names are read back (one row per
-    name, never data) in order of first appearance.
+    ``columns`` come first (a column no file holds is all NULL); every other
+    column found follows in order of first appearance. Names are read back for
+    this, one row per distinct name, never data.
     """
     parsed = csv_text.parsed_files(files)
     names = master_column_names(parsed)
@@ -123,10 +126,10 @@ def master_rows(files: DataFrame, columns: list[str] | None = None) -> DataFrame
         F.transform(F.array_sort(F.collect_list(F.struct("i", "final"))),
                     lambda s: s["final"]).alias("_names"))
     parsed = parsed.join(broadcast_if_small(per_file), "path")
-    if columns is None:
-        firsts = names.join(files.select("path", "file_id"), "path").groupBy("final").agg(
-            F.min(F.struct("file_id", "i")).alias("_o"))
-        columns = [r["final"] for r in firsts.orderBy("_o").select("final").collect()]
+    firsts = names.join(files.select("path", "file_id"), "path").groupBy("final").agg(
+        F.min(F.struct("file_id", "i")).alias("_o"))
+    found = [r["final"] for r in firsts.orderBy("_o").select("final").collect()]
+    columns = [*(columns or []), *(c for c in found if c not in (columns or []))]
     maps = record_maps(parsed, F.col("_names"))
     wide = maps.select("path", *[F.col("cells")[c].alias(c) for c in columns])
     out = wide.join(provenance(files), "path").drop("path")

@@ -162,10 +162,14 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
                    *[F.col(c).alias(f"t{i}") for i, c in enumerate(feature_cols)])
     tr = tr.checkpoint(eager=True)
 
-    bounds = train.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(feature_cols)],
-                       *[F.max(c).alias(f"hi{i}") for i, c in enumerate(feature_cols)]).first()
-    span = max(float(bounds[f"hi{i}"]) - float(bounds[f"lo{i}"]) for i in range(d)) or 1.0
-    diameter = span * math.sqrt(d)
+    # The search ends where it covers all rows, test rows far from any training row included.
+    both = train.select(*feature_cols).union(test.select(*feature_cols))
+    bounds = both.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(feature_cols)],
+                      *[F.max(c).alias(f"hi{i}") for i, c in enumerate(feature_cols)]).first()
+    diameter = (max(float(bounds[f"hi{i}"]) - float(bounds[f"lo{i}"]) for i in range(d)) or 1.0) * math.sqrt(d)
+    # Quantiles keep a single extreme measurement from widening the first cells.
+    usual = train.approxQuantile(feature_cols, [0.02, 0.98], 0.01)
+    span = max(high - low for low, high in usual) or diameter / math.sqrt(d)
     # First radius: half the side of a cube expected to hold ~need rows if
     # spread evenly. A smaller start lets rows in dense regions settle with
     # fewer candidates at the price of more rounds for sparse ones.
@@ -201,7 +205,8 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
             .checkpoint(eager=True)
         if last or pending.isEmpty():
             break
-        r = min(r * growth, diameter)
+        # rows that are still open after some rounds lie far out
+        r = min(r * (growth if len(settled) < 6 else 4 * growth), diameter)
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

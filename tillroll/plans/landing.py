@@ -19,7 +19,7 @@ from tillroll.sources.tables import read_table
 
 DELIVERIES = "landed_files"
 
-# Data columns of the consolidated master table for the known file layouts.
+# Data columns of the known file layouts, which come first in the consolidated master table.
 MASTER_COLUMNS = [
     "Id", "Customer_ID", "Retailer_ID", "Total_Price", "Created_At", "Amount", "Reason",
     "store_id", "Store_Name", "City", "State", "Opened", "sku", "sku_1", "sku_a", "discount",
@@ -138,6 +138,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     path = f"{(out_dir or run_dir(spark, 'csv-export')).rstrip('/')}/master_table.csv"
     fmt = "yyyy-MM-dd HH:mm:ss"
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", fmt).option("encoding", "UTF-8").csv(path))
     schema = rows.schema
     return (spark.read.schema(schema).option("header", True).option("escape", '"')

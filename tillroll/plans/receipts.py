@@ -337,7 +337,7 @@ def receipt_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     receipt the same value without holding a receipt's rows in one task."""
     facts = _facts(spark, data_dir)
     sums = facts.groupBy(F.col("receipt_id").alias("_rid")).agg(
-        F.sum("price").alias("receipt_price_sum"))
+        F.sum("price").cast("decimal(18,4)").alias("receipt_price_sum"))
     return facts.join(sums, facts["receipt_id"] == sums["_rid"], "left").select(
         "receipt_id", "receipt_item_id", "price", "receipt_price_sum")
 
@@ -398,8 +398,8 @@ def write_report(spark: SparkSession, data_dir: str, table: str, as_of=None,
         # The global sort samples its input before it shuffles; keeping the
         # finished rows lets the sample and the write read them once.
         rows = imputation.keep(report_rows(imputation, as_of))
-        ordered = to_labels(rows).orderBy(F.col("`Customer - id`").asc_nulls_first(),
-                                          F.col("`Receipt - id`").asc_nulls_first())
+        ordered = to_labels(rows).orderBy(F.col("`Customer - id`").asc_nulls_last(),
+                                          F.col("`Receipt - id`").asc_nulls_last())
         stored = replace_table(ordered, table)
     finally:
         imputation.release()

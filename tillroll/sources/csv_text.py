@@ -1,14 +1,12 @@
 """CSV parsing of whole-file text with Spark's regular-expression functions.
 
-Dialect: comma separator; a field may be wrapped in double quotes, inside
-which ``""`` is one quote and commas and line breaks are data; a record ends
-at a line break outside quotes. The first record is the header.
+Dialect: comma separator; a field that begins with a double quote is quoted:
+``""`` inside is one quote, commas and line breaks are data, and what follows
+the closing quote belongs to the field. A quote elsewhere is text, and a quote
+never closed holds the rest of the file. A record ends at a line break (``\\n``,
+``\\r\\n`` or ``\\r``) outside quotes. The first record is the header.
 
-Both steps are single linear regex scans running inside the JVM:
-
-* records: ``(?:"[^"]*"|[^"\\n])*`` up to each line break outside quotes;
-* cells: a quoted field (followed by a comma or the end) or raw text up to
-  the next comma, each preceded by the start or a comma.
+Records and cells are each found by one linear regex scan inside the JVM.
 """
 
 from __future__ import annotations
@@ -16,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n])*+)\n'
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:{QUOTED}(?:"[^,\r\n]*+|\z)|(?!")[^,\r\n]*+)'
+RECORD_PATTERN = rf'({FIELD}(?:,{FIELD})*+)(?:\r\n|\n|\r|\z)'
+# a comma is put before the record, so that no match is empty
+CELL_PATTERN = rf',({QUOTED}(?:"[^,]*+|\z)|(?!")[^,]*+)'
 
 
 def _c(c: str | Column) -> Column:
@@ -26,21 +27,20 @@ def _c(c: str | Column) -> Column:
 
 def record_texts(content: str | Column) -> Column:
     """Array of record texts; blank lines are skipped."""
-    text = _c(content)
-    ended = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    found = F.regexp_extract_all(ended, F.lit(RECORD_PATTERN), 1)
+    found = F.regexp_extract_all(_c(content), F.lit(RECORD_PATTERN), 1)
     return F.filter(found, lambda r: r != F.lit(""))
 
 
 def unquote(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inner = F.regexp_extract(cell, f"^({QUOTED})", 1)
+    rest = F.substring(cell, F.length(inner) + 2, F.length(cell))
+    return F.when(cell.startswith('"'), F.concat(
+        F.replace(F.substring(inner, F.lit(2), F.length(inner)), F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
 
 def cell_texts(record: str | Column) -> Column:
     """Array of cell texts of one record, quotes removed ('' for empty)."""
-    raw = F.regexp_extract_all(_c(record), F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(record)), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, unquote)
 
 
