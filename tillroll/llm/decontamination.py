@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import ALPHANUMERIC, find_words, text_bytes, windows
+from tillroll.llm.words import ALPHANUMERIC, find_words, in_slices, text_bytes, windows
 from tillroll.sources.tables import read_table
 
 #: Bytes of item texts in one slice; a slice is sent to every executor.
@@ -75,7 +75,9 @@ class WindowSet:
 def _finder(windows_of):
     @F.arrow_udf(_HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        return windows_of.value.find(texts)
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [windows_of.value.find(part["text"]) for part in in_slices([batch], "text")]
+        return pa.concat_arrays(found) if found else windows_of.value.find(texts)
 
     return hits
 
