@@ -193,17 +193,32 @@ def test_unique_header_names(spark):
     assert got == [["v", "vaa", "va"], ["sku", "skua", "sku_a"], ["a", "aa", "aaa"]]
 
 
-def test_hot_key_join_forms_agree(spark):
+def test_hot_key_join_is_a_left_join(spark):
     from tillroll.operators.receipts import left_join_skew_safe
     # One key holds most right rows; some left keys are NULL or unmatched.
     left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "k long, l string")
     right = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 7)],
                                   "rk long, v long")
-    from tillroll.operators.receipts import hottest_key_rows
-    assert hottest_key_rows(a=right.select("rk"), b=left.select("k")) == {"a": 50, "b": 1}
-    plain = left_join_skew_safe(left, right, "k", "rk", split=False)
-    split = left_join_skew_safe(left, right, "k", "rk", split=True)
-    measured = left_join_skew_safe(left, right, "k", "rk")
     expect = sorted(map(tuple, left.join(right, left["k"] == right["rk"], "left").collect()), key=str)
-    for df in (plain, split, measured):
-        assert sorted(map(tuple, df.select("k", "l", "rk", "v").collect()), key=str) == expect
+    for keys in (None, right.select("rk")):
+        got = left_join_skew_safe(left, right, "k", "rk", right_keys=keys)
+        assert sorted(map(tuple, got.select("k", "l", "rk", "v").collect()), key=str) == expect
+
+
+def test_clean_measures_replace_both_tables_or_none(spark, tmp_path):
+    from tillroll.plans.receipts import clean_receipt_measures
+
+    def write(folder, total, price):
+        spark.createDataFrame([(1, total)], "id long, total_price string") \
+            .write.parquet(f"{folder}/receipts.parquet")
+        spark.createDataFrame([("a", price, "2")], "receipt_item_id string, price string, quantity string") \
+            .write.parquet(f"{folder}/receiptitems.parquet")
+        return str(folder)
+
+    names = {"items_table": "both_items", "receipts_table": "both_receipts"}
+    clean_receipt_measures(spark, write(tmp_path / "good", "3.50", "(null)"), **names)
+    with pytest.raises(Exception):
+        # made-up text that is no number
+        clean_receipt_measures(spark, write(tmp_path / "bad", "9.00", "cheap"), **names)
+    assert [float(r.total_price) for r in spark.table("both_receipts").collect()] == [3.5]
+    assert [r.price for r in spark.table("both_items").collect()] == [None]

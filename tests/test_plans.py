@@ -3,6 +3,7 @@ no windows over fact rows, a distributed top-n."""
 
 import pytest
 
+from tillroll.operators.imputation import mean_level_stats
 from tillroll.plans import landing, receipts
 
 from .conftest import sf_dir
@@ -25,7 +26,7 @@ def test_head_rows_is_a_top_n(spark, capsys):
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("job", ["hierarchical_clipped_mean", "category_mode", "multi_key_lookup",
+@pytest.mark.parametrize("job", ["hierarchical_clipped_mean", "category_mode",
                                  "impute_receipt_total", "receipt_window_sum"])
 def test_no_window_over_fact_rows(spark, capsys, job):
     plan = plan_of(getattr(receipts, job)(spark, sf_dir("sf0.001")), capsys)
@@ -34,9 +35,24 @@ def test_no_window_over_fact_rows(spark, capsys, job):
 
 
 def test_levels_share_one_grouping_sets_pass(spark, capsys):
-    rows = receipts.Imputation(spark, sf_dir("sf0.001")).rows
-    plan = plan_of(rows, capsys)
-    assert "Expand" in plan
+    imputation = receipts.Imputation(spark, sf_dir("sf0.001"))
+    plan = plan_of(mean_level_stats(imputation.facts), capsys)
+    assert plan.count(") Expand") == 1
+    assert "Window" not in plan and "HashAggregate" in plan
+
+
+def test_lookup_reads_stored_facts_and_levels(spark, capsys):
+    plan = plan_of(receipts.multi_key_lookup(spark, sf_dir("sf0.001")), capsys)
+    assert "Expand" not in plan and "Window" not in plan
+    assert "receiptitemdetails" not in plan and "receiptitems" not in plan
+    scans = [line for line in plan.splitlines() if line.startswith("Location:")]
+    assert len(scans) == 8  # the facts and seven levels
+
+
+@pytest.mark.parametrize("job", ["route_files", "table_name_from_file"])
+def test_file_names_are_classed_without_reading_contents(spark, capsys, job):
+    plan = plan_of(getattr(landing, job)(spark, sf_dir("sf0.001")), capsys)
+    assert "file_name:string" in plan and "content:string" not in plan
 
 
 def test_csv_parsing_stays_in_the_jvm(spark, capsys):

@@ -109,21 +109,16 @@ def clip(value: Column, mode: Column, replacement: Column | None = None) -> Colu
     return F.when(gap < CLIP_GAP, kept).when(gap > CLIP_GAP, mode)
 
 
-def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False,
-                 broadcast_modes: bool = False) -> DataFrame:
+def clip_to_mode(facts: DataFrame, modes: DataFrame, as_written: bool = False) -> DataFrame:
     """Level 1 base rows (UPC and primary category present) with their
     category's modes and clipped price and quantity.
 
-    ``broadcast_modes`` is for callers that have measured the modes table
-    (one row per category) as small: the base rows are then never shuffled by
-    a possibly hot category. Otherwise adaptive execution picks the join
-    strategy from the modes' real size and splits a hot category if shuffled.
+    Adaptive execution picks the join strategy from the modes' real size and
+    splits a hot category if the rows are shuffled.
     """
     base = facts.filter(F.col("global_product_id").isNotNull()
                         & F.col("primary_category_id").isNotNull())
     m = modes.withColumnRenamed("primary_category_id", "_mode_category")
-    if broadcast_modes:
-        m = F.broadcast(m)
     joined = base.join(m, base["primary_category_id"] == m["_mode_category"], "left")
     quantity_kept = F.col("price") if as_written else None
     return joined.withColumns({
@@ -232,13 +227,11 @@ def mean_levels(facts: DataFrame) -> dict[int, DataFrame]:
 # Lookup and cascade
 
 
-def attach_levels(facts: DataFrame, levels: dict[int, DataFrame],
-                  broadcast_levels: frozenset[int] = frozenset()) -> DataFrame:
+def attach_levels(facts: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
     """Add ``l{n}_price`` and ``l{n}_quantity`` for n = 1..7 to each fact row.
 
     Each level has one row per key combination, so rows never multiply.
-    Levels in ``broadcast_levels`` have been measured small by the caller and
-    are broadcast; the others are left to the planner.
+    Which levels are broadcast is left to the planner, which knows their size.
     """
     out = facts
     for lv in LEVELS:
@@ -247,8 +240,6 @@ def attach_levels(facts: DataFrame, levels: dict[int, DataFrame],
             *[F.col(k).alias(f"_l{lv.number}_{k}") for k in lv.keys],
             F.col("avg_price").alias(f"l{lv.number}_price"),
             F.col("avg_quantity").alias(f"l{lv.number}_quantity"))
-        if lv.number in broadcast_levels:
-            renamed = F.broadcast(renamed)
         cond = None
         for k in lv.keys:
             c = out[k] == renamed[f"_l{lv.number}_{k}"]

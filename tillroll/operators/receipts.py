@@ -48,58 +48,29 @@ def retailer_lookup(retailers: DataFrame) -> DataFrame:
                             F.col("id").alias("matched_retailer_id"), "retailer_type")
 
 
-# A key with more rows than this on the joined side of a left join is hot:
-# the join is then written so that its rows can be split across tasks.
-HOT_KEY_ROWS = 1_000_000
-
-
-def hottest_key_rows(**keys: DataFrame) -> dict[str, int]:
-    """Rows of the most frequent non-NULL value in each one-column DataFrame,
-    measured in one job (counts are combined map-side; one number per input
-    reaches the driver)."""
-    parts = None
-    for name, df in keys.items():
-        k = df.columns[0]
-        part = df.filter(F.col(k).isNotNull()).select(
-            F.lit(name).alias("_src"), F.col(k).cast("string").alias("_key"))
-        parts = part if parts is None else parts.unionByName(part)
-    tops = (parts.groupBy("_src", "_key").count().groupBy("_src")
-            .agg(F.max("count").alias("top")).collect())
-    found = {r["_src"]: int(r["top"]) for r in tops}
-    return {name: found.get(name, 0) for name in keys}
-
-
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str,
-                        right_key: str, right_keys: DataFrame | None = None,
-                        split: bool | None = None) -> DataFrame:
+                        right_key: str, right_keys: DataFrame | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, safe when one key
     holds a large share of ``right``.
 
     In a left outer join, adaptive execution can split only the left side's
-    skewed partitions. With ``split`` the join is written as an inner join,
-    whose two sides can both be split, plus the left rows without a match
-    from an anti join against the distinct right keys (combined map-side, so
-    a hot key ships as one row); ``right_keys`` can give those keys from one
-    column of the base table ``right`` was built from. Without ``split`` it is
-    a plain left join. ``split=None`` measures the hottest right key and
-    splits when it has more than HOT_KEY_ROWS rows. NULL keys match nothing
-    and keep their left row either way.
+    skewed partitions. So the join is written as an inner join, whose two
+    sides can both be split, plus the left rows without a match from an anti
+    join against the distinct right keys (combined map-side, so a hot key
+    ships as one row); ``right_keys`` can give those keys from one column of
+    the base table ``right`` was built from. NULL keys match nothing and keep
+    their left row.
     """
     source = right.select(right_key) if right_keys is None else right_keys
-    if split is None:
-        split = hottest_key_rows(keys=source)["keys"] > HOT_KEY_ROWS
-    if not split:
-        return left.join(right, left[left_key] == right[right_key], "left")
     matched = left.join(right, left[left_key] == right[right_key], "inner")
     keys = source.select(F.col(source.columns[0]).alias("_rk")).distinct()
     unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataFrame,
+def receipt_item_facts(receipts: DataFrame, customers: DataFrame | None, details: DataFrame,
                        items: DataFrame, brands: DataFrame, retailers: DataFrame,
-                       keep_customer_key: bool = False,
-                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       keep_customer_key: bool = False) -> DataFrame:
     """One row per receipt x detail line x item row (left joins throughout).
 
     Join order keeps the big shuffles on their natural keys: detail lines meet
@@ -108,27 +79,26 @@ def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataF
     the two then meet on ``receipt_id``. The two line joins are written so
     that a hot key on either side can be split (see ``left_join_skew_safe``).
     Brands and retailers are lookup tables and are broadcast after a size
-    check.
+    check. Without ``customers`` the rows are the same but lack the customer's
+    own columns, and that join is saved.
     """
     r = clean_receipts(receipts).select(
         F.col("id").alias("receipt_id"), "customer_id", "retailer_id", "total_price", "created_at")
-    c = customers.select(F.col("id").alias("customer_key"), "gender", "birth_date",
-                         "education", "state")
-    rc = r.join(c, r["customer_id"] == c["customer_key"], "left")
+    person = ["gender", "birth_date", "education", "state"] if customers is not None else []
+    if person:
+        c = customers.select(F.col("id").alias("customer_key"), *person)
+        r = r.join(c, r["customer_id"] == c["customer_key"], "left")
 
     d = details.select("receipt_item_id", F.col("receipt_id").alias("_line_receipt_id"),
                        "global_product_id", "brand_id", "primary_category_id",
                        "secondary_category_id", "tertiary_category_id")
     i = clean_items(items).withColumnRenamed("receipt_item_id", "_item_id")
     # Every detail line is kept in ``lines``, so its receipt ids are the
-    # details' own: both key checks read one column of one base table.
-    item_keys = items.select("receipt_item_id")
-    line_keys = details.select("receipt_id")
-    hot = hottest_key_rows(items=item_keys, lines=line_keys)
-    lines = left_join_skew_safe(d, i, "receipt_item_id", "_item_id", right_keys=item_keys,
-                                split=hot["items"] > hot_rows).drop("_item_id")
-    facts = left_join_skew_safe(rc, lines, "receipt_id", "_line_receipt_id",
-                                right_keys=line_keys, split=hot["lines"] > hot_rows)
+    # details' own: both sets of keys come from one column of one base table.
+    lines = left_join_skew_safe(d, i, "receipt_item_id", "_item_id",
+                                right_keys=items.select("receipt_item_id")).drop("_item_id")
+    facts = left_join_skew_safe(r, lines, "receipt_id", "_line_receipt_id",
+                                right_keys=details.select("receipt_id"))
 
     b = brand_names(brands)
     facts = facts.join(b, facts["brand_id"] == b["_brand_key"], "left")
@@ -136,7 +106,7 @@ def receipt_item_facts(receipts: DataFrame, customers: DataFrame, details: DataF
     facts = facts.join(ret, facts["retailer_id"] == ret["_retailer_key"], "left")
 
     cols = ["receipt_id", "customer_id", "retailer_id", "total_price", "created_at",
-            "gender", "birth_date", "education", "state", "receipt_item_id",
+            *person, "receipt_item_id",
             "global_product_id", "brand_id", "primary_category_id", "secondary_category_id",
             "tertiary_category_id", "price", "quantity", "brand_name",
             "matched_retailer_id", "retailer_type"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ from tillroll.functions.cleaning import clean_measure, sentinel_to_null as _sent
 from tillroll.functions.datetime import age_in_years, utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators import receipts as rc
-from tillroll.operators import sizing as imp_sizing
 from tillroll.operators.ordering import with_position
-from tillroll.sinks.catalog import create_table_if_absent, replace_table
+from tillroll.sinks.catalog import (computed_once, create_table_if_absent, replace_table,
+                                    replace_tables)
 from tillroll.sources.tables import read_table, read_tables
 
 RECEIPT_TABLES = ("receipts", "customers", "receiptitemdetails", "receiptitems", "brands",
@@ -59,11 +58,12 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, *RECEIPT_TABLES)
 
 
-def _facts(spark: SparkSession, data_dir: str, keep_customer_key: bool = False) -> DataFrame:
+def _facts(spark: SparkSession, data_dir: str, with_customers: bool = True,
+           keep_customer_key: bool = False) -> DataFrame:
     t = _tables(spark, data_dir)
-    return rc.receipt_item_facts(t["receipts"], t["customers"], t["receiptitemdetails"],
-                                 t["receiptitems"], t["brands"], t["retailers"],
-                                 keep_customer_key=keep_customer_key)
+    return rc.receipt_item_facts(t["receipts"], t["customers"] if with_customers else None,
+                                 t["receiptitemdetails"], t["receiptitems"], t["brands"],
+                                 t["retailers"], keep_customer_key=keep_customer_key)
 
 
 # ---------------------------------------------------------------------------
@@ -114,8 +114,8 @@ def clean_receipt_measures(spark: SparkSession, data_dir: str,
     the cleaned items. A non-numeric value fails the job before anything is
     replaced."""
     t = read_tables(spark, data_dir, "receiptitems", "receipts")
-    replace_table(rc.clean_receipts(t["receipts"]), receipts_table)
-    return replace_table(rc.clean_items(t["receiptitems"]), items_table)
+    return replace_tables({receipts_table: rc.clean_receipts(t["receipts"]),
+                           items_table: rc.clean_items(t["receiptitems"])})[items_table]
 
 
 def customer_age(spark: SparkSession, data_dir: str,
@@ -177,11 +177,11 @@ def category_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.category_mode(_facts(spark, data_dir))
+    return imp.category_mode(_facts(spark, data_dir, with_customers=False))
 
 
 def clip_to_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _facts(spark, data_dir)
+    facts = computed_once(_facts(spark, data_dir, with_customers=False), "facts")
     return imp.clip_to_mode(facts, imp.category_mode(facts)).select(
         "receipt_id", "receipt_item_id", "primary_category_id", "price", "mode_price",
         "clipped_price", "quantity", "mode_quantity", "clipped_quantity")
@@ -193,11 +193,11 @@ def _level1(facts: DataFrame, as_written: bool = False) -> DataFrame:
 
 
 def hierarchical_clipped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _level1(_facts(spark, data_dir))
+    return _level1(computed_once(_facts(spark, data_dir, with_customers=False), "facts"))
 
 
 def mean_by_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 2)
+    return imp.mean_level(_facts(spark, data_dir, with_customers=False), 2)
 
 
 def mean_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,18 +220,22 @@ def mean_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.mean_level(_facts(spark, data_dir), 7)
 
 
+def _level_tables(facts: DataFrame) -> dict[int, DataFrame]:
+    return {1: _level1(facts)} | {lv.number: imp.mean_level(facts, lv.number)
+                                  for lv in imp.MEAN_LEVELS}
+
+
 def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the seven levels as temporary views under their published
-    names; return each view's name and row count. The views are lazy, so they
-    follow the base tables."""
+    names; return each view's name and row count. The views compute their rows
+    when queried; the counts come from fact rows that are built once."""
     facts = _facts(spark, data_dir)
-    tables = {1: _level1(facts)}
-    tables.update({lv.number: imp.mean_level(facts, lv.number) for lv in imp.MEAN_LEVELS})
+    for number, table in _level_tables(facts).items():
+        table.createOrReplaceTempView(imp.level(number).view_name)
     counts = None
-    for lv in imp.LEVELS:
-        tables[lv.number].createOrReplaceTempView(lv.view_name)
-        c = spark.table(lv.view_name).agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(lv.view_name).alias("view_name"), "rows")
+    for number, table in _level_tables(computed_once(facts, "facts")).items():
+        c = table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(imp.level(number).view_name).alias("view_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -239,54 +243,19 @@ def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
 class Imputation:
     """Fact rows with all seven levels attached.
 
-    With ``materialize`` the fact rows are persisted (they feed the modes, the
-    levels and the final rows); the level-1 table and the grouping-sets
-    statistics of levels 2-7 are persisted and their row counts measured in
-    one job each, and every level table found small enough is broadcast.
-    ``release`` drops whatever was persisted.
+    The fact rows feed the modes, the levels and the final rows; level 1 and
+    the statistics of levels 2-7 are looked up several times. Each of the three
+    is computed once and stored, so the planner also knows how large it is.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_written: bool = False,
-                 materialize: bool = False,
-                 broadcast_rows: int = imp_sizing.DEFAULT_BROADCAST_ROWS):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, as_written: bool = False):
         self.as_written = as_written
-        self.materialize = materialize
-        self._kept: list[DataFrame] = []
-        t = _tables(spark, data_dir)
-        self.tables = t
-        facts = rc.receipt_item_facts(t["receipts"], t["customers"], t["receiptitemdetails"],
-                                      t["receiptitems"], t["brands"], t["retailers"],
-                                      keep_customer_key=True)
-        self.facts = self.keep(facts)
-        modes = self.keep(imp.category_mode(self.facts))
-        small_modes = materialize and \
-            modes.limit(broadcast_rows + 1).count() <= broadcast_rows
-        level1 = self.keep(imp.hierarchical_clipped_mean(
-            imp.clip_to_mode(self.facts, modes, as_written, broadcast_modes=small_modes)))
-        stats = self.keep(imp.mean_level_stats(self.facts))
+        self.tables = _tables(spark, data_dir)
+        self.facts = computed_once(_facts(spark, data_dir, keep_customer_key=True), "facts")
+        level1 = computed_once(_level1(self.facts, as_written), "level1")
+        stats = computed_once(imp.mean_level_stats(self.facts), "levels")
         self.levels = {1: level1, **imp.levels_from_stats(stats)}
-        small: set[int] = set()
-        if materialize:
-            if level1.limit(broadcast_rows + 1).count() <= broadcast_rows:
-                small.add(1)
-            sizes = {r["gid"]: r["count"] for r in stats.groupBy("gid").count().collect()}
-            for lv in imp.MEAN_LEVELS:
-                if sizes.get(imp.level_gid(lv.number), 0) <= broadcast_rows:
-                    small.add(lv.number)
-        self.rows = imp.attach_levels(self.facts, self.levels, frozenset(small))
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        self.rows = imp.attach_levels(self.facts, self.levels)
 
 
 def multi_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +293,7 @@ def impute_receipt_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _facts(spark, data_dir)
+    facts = _facts(spark, data_dir, with_customers=False)
     return facts.select("receipt_id", "receipt_item_id",
                         imp.total_needs_imputing().alias("total_imputed"),
                         imp.price_needs_imputing().alias("price_imputed"),
@@ -335,7 +304,7 @@ def receipt_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the sum of its receipt's item prices. The sums are
     aggregated per receipt and joined back, which gives every row of a
     receipt the same value without holding a receipt's rows in one task."""
-    facts = _facts(spark, data_dir)
+    facts = computed_once(_facts(spark, data_dir, with_customers=False), "facts")
     sums = facts.groupBy(F.col("receipt_id").alias("_rid")).agg(
         F.sum("price").cast("decimal(18,4)").alias("receipt_price_sum"))
     return facts.join(sums, facts["receipt_id"] == sums["_rid"], "left").select(
@@ -393,16 +362,11 @@ def report_rows(imputation: Imputation, as_of=None) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str, table: str, as_of=None,
                  as_written: bool = False) -> DataFrame:
-    imputation = Imputation(spark, data_dir, as_written=as_written, materialize=True)
-    try:
-        # The global sort samples its input before it shuffles; keeping the
-        # finished rows lets the sample and the write read them once.
-        rows = imputation.keep(report_rows(imputation, as_of))
-        ordered = to_labels(rows).orderBy(F.col("`Customer - id`").asc_nulls_last(),
-                                          F.col("`Receipt - id`").asc_nulls_last())
-        stored = replace_table(ordered, table)
-    finally:
-        imputation.release()
+    # The global sort samples its input before it shuffles; with the finished
+    # rows stored, the sample and the write only read them.
+    rows = computed_once(report_rows(Imputation(spark, data_dir, as_written), as_of), "report")
+    stored = replace_table(to_labels(rows).orderBy(F.col("`Customer - id`").asc_nulls_last(),
+                                                   F.col("`Receipt - id`").asc_nulls_last()), table)
     return from_labels(stored)
 
 
@@ -464,7 +428,7 @@ def imputation_by_retailer_type(spark: SparkSession, data_dir: str) -> DataFrame
     receipts without a matched retailer): report rows, distinct receipts,
     receipts whose total was imputed, and item rows whose price or quantity
     was imputed."""
-    rows = Imputation(spark, data_dir).rows
+    rows = _facts(spark, data_dir, with_customers=False)
     total_flag = imp.total_imputed_flag()
     return rows.groupBy("retailer_type").agg(
         F.count(F.lit(1)).alias("rows"),

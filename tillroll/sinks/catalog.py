@@ -32,14 +32,31 @@ def _write_fresh(df: DataFrame, name: str, fmt: str) -> str:
     return location
 
 
+def replace_tables(tables: dict[str, DataFrame], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Store each DataFrame as the catalog table of its name, replacing earlier
+    contents, and return the stored tables. All are written before any name
+    changes, so a row that fails the job leaves every table as it was."""
+    locations = {name: _write_fresh(df, name, fmt) for name, df in tables.items()}
+    stored = {}
+    for name, location in locations.items():
+        spark = tables[name].sparkSession
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+        spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION {quote_path(location)}")
+        stored[name] = spark.table(name)
+    return stored
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Store ``df`` as catalog table ``name``, replacing earlier contents, and
     return the stored table."""
-    spark = df.sparkSession
-    location = _write_fresh(df, name, fmt)
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION {quote_path(location)}")
-    return spark.table(name)
+    return replace_tables({name: df}, fmt)[name]
+
+
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for rows that
+    several parts of a plan use: they are computed once, and survive the loss
+    of executors."""
+    return df.sparkSession.read.schema(df.schema).parquet(_write_fresh(df, name, "parquet"))
 
 
 def create_table_if_absent(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

@@ -31,16 +31,16 @@ def is_inbound_csv(folder_pattern: str = INBOUND_FOLDER_PATTERN,
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """One row per path holding its latest delivery: the largest
-    ``modified_at``, then the largest ``file_id``.
+    ``modified_at``, then the largest ``file_id`` (which names one delivery).
 
-    ``max_by`` combines map-side, so a path delivered many times never has
-    all its versions gathered in one place.
+    The latest delivery is picked from the narrow columns alone; file contents
+    take no part in that, and are not even read where no later step uses them.
     """
     with_path = deliveries.withColumn("path", file_path())
-    cols = [c for c in with_path.columns if c != "path"]
     latest = with_path.groupBy("path").agg(
-        F.max_by(F.struct(*cols), F.struct("modified_at", "file_id")).alias("_v"))
-    return latest.select("path", *[F.col(f"_v.{c}").alias(c) for c in cols])
+        F.max(F.struct("modified_at", "file_id")).alias("_v")).select(F.col("_v.file_id"))
+    return with_path.join(latest, "file_id", "left_semi").select(
+        "path", *[c for c in with_path.columns if c != "path"])
 
 
 def csv_inventory(deliveries: DataFrame, folder_pattern: str = INBOUND_FOLDER_PATTERN,
