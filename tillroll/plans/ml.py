@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ SAMPLE_ID = "sample_no"
 SAMPLE_LABEL = "period"
 NEIGHBOUR_COUNTS = (1, 23, 90)
 PATIENT_ID = "patient_no"
+BASELINE_VALUES = ["age", "sex", "bmi", "bp", "s1", "s2", "s3", "s4", "s5", "s6"]
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,30 @@ def linreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept = F.lit(coef["intercept"]).cast("double")
     return split.filter(F.col("is_test")).select(
         PATIENT_ID, "bmi", "progression", (intercept + slope * F.col("bmi")).alias("predicted"))
+
+
+def progression_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors on held-out patients of three predictions of progression: the mean of the
+    training patients, the line on body-mass index, and least squares on all baseline
+    values (patients lacking one of them are left out of that model)."""
+    split = ml.train_test_split(read_table(spark, data_dir, "patient_progress"), PATIENT_ID)
+    rows = VectorAssembler(inputCols=BASELINE_VALUES, outputCol="features", handleInvalid="keep").transform(
+        split.withColumns({c: F.col(c).cast("double") for c in [*BASELINE_VALUES, "progression"]}))
+    complete = F.forall(F.array(*BASELINE_VALUES, "progression"), lambda v: v.isNotNull())
+    train, test = rows.where(~F.col("is_test")), rows.where("is_test")
+    line = ml.fit_line(train, "bmi", "progression").first()
+    mean = train.agg(F.avg("progression")).first()[0]
+    model = LinearRegression(labelCol="progression", predictionCol="all", solver="normal").fit(train.where(complete))
+    guessed = model.transform(test).withColumns({
+        "mean": F.lit(mean).cast("double"),
+        "bmi": F.lit(line["intercept"]).cast("double") + F.lit(line["slope"]).cast("double") * F.col("bmi"),
+        "all": F.when(complete, F.col("all"))})
+    errors = guessed.select("progression", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("model"), (F.col(m) - F.col("progression")).alias("error"))
+        for m in ("mean", "bmi", "all")])))
+    squares = F.sum(F.col("error") * F.col("error"))
+    spread = F.var_pop("progression") * F.count("progression")
+    return errors.groupBy("model").agg(
+        F.lit(line["n_train"]).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(squares / F.count("error")).alias("rmse"),
+        (1 - squares / F.nullif(spread, F.lit(0.0))).alias("r2"))

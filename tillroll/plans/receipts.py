@@ -58,8 +58,8 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, *RECEIPT_TABLES)
 
 
-def _facts(spark: SparkSession, data_dir: str, with_customers: bool = True,
-           keep_customer_key: bool = False) -> DataFrame:
+def fact_rows(spark: SparkSession, data_dir: str, with_customers: bool = True,
+              keep_customer_key: bool = False) -> DataFrame:
     t = _tables(spark, data_dir)
     return rc.receipt_item_facts(t["receipts"], t["customers"] if with_customers else None,
                                  t["receiptitemdetails"], t["receiptitems"], t["brands"],
@@ -156,7 +156,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receipt_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _facts(spark, data_dir)
+    return fact_rows(spark, data_dir)
 
 
 def cast_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +177,11 @@ def category_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.category_mode(_facts(spark, data_dir, with_customers=False))
+    return imp.category_mode(fact_rows(spark, data_dir, with_customers=False))
 
 
 def clip_to_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = computed_once(_facts(spark, data_dir, with_customers=False), "facts")
+    facts = computed_once(fact_rows(spark, data_dir, with_customers=False), "facts")
     return imp.clip_to_mode(facts, imp.category_mode(facts)).select(
         "receipt_id", "receipt_item_id", "primary_category_id", "price", "mode_price",
         "clipped_price", "quantity", "mode_quantity", "clipped_quantity")
@@ -193,31 +193,31 @@ def _level1(facts: DataFrame, as_written: bool = False) -> DataFrame:
 
 
 def hierarchical_clipped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _level1(computed_once(_facts(spark, data_dir, with_customers=False), "facts"))
+    return _level1(computed_once(fact_rows(spark, data_dir, with_customers=False), "facts"))
 
 
 def mean_by_brand_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir, with_customers=False), 2)
+    return imp.mean_level(fact_rows(spark, data_dir, with_customers=False), 2)
 
 
 def mean_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 3)
+    return imp.mean_level(fact_rows(spark, data_dir), 3)
 
 
 def mean_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 4)
+    return imp.mean_level(fact_rows(spark, data_dir), 4)
 
 
 def mean_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 5)
+    return imp.mean_level(fact_rows(spark, data_dir), 5)
 
 
 def mean_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 6)
+    return imp.mean_level(fact_rows(spark, data_dir), 6)
 
 
 def mean_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imp.mean_level(_facts(spark, data_dir), 7)
+    return imp.mean_level(fact_rows(spark, data_dir), 7)
 
 
 def _level_tables(facts: DataFrame) -> dict[int, DataFrame]:
@@ -229,7 +229,7 @@ def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the seven levels as temporary views under their published
     names; return each view's name and row count. The views compute their rows
     when queried; the counts come from fact rows that are built once."""
-    facts = _facts(spark, data_dir)
+    facts = fact_rows(spark, data_dir)
     for number, table in _level_tables(facts).items():
         table.createOrReplaceTempView(imp.level(number).view_name)
     counts = None
@@ -240,6 +240,12 @@ def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def stored_levels(facts: DataFrame, as_written: bool = False) -> dict[int, DataFrame]:
+    """All seven levels, computed once: level 1, and one table of statistics for the others."""
+    level1 = computed_once(_level1(facts, as_written), "level1")
+    return {1: level1, **imp.levels_from_stats(computed_once(imp.mean_level_stats(facts), "levels"))}
+
+
 class Imputation:
     """Fact rows with all seven levels attached.
 
@@ -251,10 +257,8 @@ class Imputation:
     def __init__(self, spark: SparkSession, data_dir: str, as_written: bool = False):
         self.as_written = as_written
         self.tables = _tables(spark, data_dir)
-        self.facts = computed_once(_facts(spark, data_dir, keep_customer_key=True), "facts")
-        level1 = computed_once(_level1(self.facts, as_written), "level1")
-        stats = computed_once(imp.mean_level_stats(self.facts), "levels")
-        self.levels = {1: level1, **imp.levels_from_stats(stats)}
+        self.facts = computed_once(fact_rows(spark, data_dir, keep_customer_key=True), "facts")
+        self.levels = stored_levels(self.facts, as_written)
         self.rows = imp.attach_levels(self.facts, self.levels)
 
 
@@ -293,7 +297,7 @@ def impute_receipt_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _facts(spark, data_dir, with_customers=False)
+    facts = fact_rows(spark, data_dir, with_customers=False)
     return facts.select("receipt_id", "receipt_item_id",
                         imp.total_needs_imputing().alias("total_imputed"),
                         imp.price_needs_imputing().alias("price_imputed"),
@@ -304,7 +308,7 @@ def receipt_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the sum of its receipt's item prices. The sums are
     aggregated per receipt and joined back, which gives every row of a
     receipt the same value without holding a receipt's rows in one task."""
-    facts = computed_once(_facts(spark, data_dir, with_customers=False), "facts")
+    facts = computed_once(fact_rows(spark, data_dir, with_customers=False), "facts")
     sums = facts.groupBy(F.col("receipt_id").alias("_rid")).agg(
         F.sum("price").cast("decimal(18,4)").alias("receipt_price_sum"))
     return facts.join(sums, facts["receipt_id"] == sums["_rid"], "left").select(
@@ -428,7 +432,7 @@ def imputation_by_retailer_type(spark: SparkSession, data_dir: str) -> DataFrame
     receipts without a matched retailer): report rows, distinct receipts,
     receipts whose total was imputed, and item rows whose price or quantity
     was imputed."""
-    rows = _facts(spark, data_dir, with_customers=False)
+    rows = fact_rows(spark, data_dir, with_customers=False)
     total_flag = imp.total_imputed_flag()
     return rows.groupBy("retailer_type").agg(
         F.count(F.lit(1)).alias("rows"),

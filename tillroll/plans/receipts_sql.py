@@ -112,8 +112,11 @@ def _looked_up(kept_quantity: str = "quantity") -> str:
 looked AS (SELECT f.*, {_LEVEL_COLS} FROM facts f {_LOOKUP_JOINS})"""
 
 
-_PRICE_CASCADE = "coalesce(" + ", ".join(f"l{n}_price" for n in range(1, 8)) + ")"
-_QUANTITY_CASCADE = "coalesce(" + ", ".join(f"l{n}_quantity" for n in range(1, 8)) + ")"
+WITH_FACTS = f"WITH {_FACTS}"
+#: Fact rows with the values of all seven levels beside them, as ``looked``.
+LOOKED_UP = _looked_up()
+PRICE_CASCADE = "coalesce(" + ", ".join(f"l{n}_price" for n in range(1, 8)) + ")"
+QUANTITY_CASCADE = "coalesce(" + ", ".join(f"l{n}_quantity" for n in range(1, 8)) + ")"
 
 TABLE_SCAN_SQL = "SELECT * FROM receipts"
 
@@ -208,7 +211,7 @@ SELECT receipt_id, receipt_item_id, """ + ", ".join(
 IMPUTE_PRICE_SQL = _looked_up() + f"""
 SELECT receipt_id, receipt_item_id, price,
   CASE WHEN receipt_item_id IS NULL THEN NULL
-       WHEN price IS NULL OR price > 1000 THEN {_PRICE_CASCADE}
+       WHEN price IS NULL OR price > 1000 THEN {PRICE_CASCADE}
        ELSE CAST(price AS DOUBLE) END AS price_out,
   receipt_item_id IS NOT NULL AND (price IS NULL OR price > 1000) AS price_imputed
 FROM looked"""
@@ -216,7 +219,7 @@ FROM looked"""
 IMPUTE_QUANTITY_SQL = _looked_up() + f"""
 SELECT receipt_id, receipt_item_id, quantity,
   CASE WHEN receipt_item_id IS NULL THEN NULL
-       WHEN quantity IS NULL OR quantity > 50 THEN {_QUANTITY_CASCADE}
+       WHEN quantity IS NULL OR quantity > 50 THEN {QUANTITY_CASCADE}
        ELSE CAST(quantity AS DOUBLE) END AS quantity_out,
   receipt_item_id IS NOT NULL AND (quantity IS NULL OR quantity > 50) AS quantity_imputed
 FROM looked"""
@@ -225,7 +228,7 @@ IMPUTE_RECEIPT_TOTAL_SQL = _looked_up() + f"""
 SELECT receipt_id, any_value(total_price) AS total_price,
   CASE WHEN any_value(total_price) IS NULL OR any_value(total_price) > 1000
        THEN sum(CASE WHEN receipt_item_id IS NOT NULL THEN
-                  CASE WHEN price < 100 THEN CAST(price AS DOUBLE) ELSE {_PRICE_CASCADE} END
+                  CASE WHEN price < 100 THEN CAST(price AS DOUBLE) ELSE {PRICE_CASCADE} END
                 END)
        ELSE CAST(any_value(total_price) AS DOUBLE) END AS total_out,
   any_value(total_price) IS NULL OR any_value(total_price) > 1000 AS total_imputed
@@ -243,17 +246,17 @@ SELECT receipt_id, receipt_item_id, price,
        sum(price) OVER (PARTITION BY receipt_id) AS receipt_price_sum
 FROM facts"""
 
-_FIRST_PRICE_LEVEL = "CASE " + " ".join(
+FIRST_PRICE_LEVEL = "CASE " + " ".join(
     f"WHEN l{n}_price IS NOT NULL THEN {n}" for n in range(1, 8)) + " END"
-_FIRST_QUANTITY_LEVEL = "CASE " + " ".join(
+FIRST_QUANTITY_LEVEL = "CASE " + " ".join(
     f"WHEN l{n}_quantity IS NOT NULL THEN {n}" for n in range(1, 8)) + " END"
 
 IMPUTATION_LEVEL_COVERAGE_SQL = _looked_up() + f"""
 SELECT measure, level, count(*) AS rows FROM (
-  SELECT 'price' AS measure, {_FIRST_PRICE_LEVEL} AS level FROM looked
+  SELECT 'price' AS measure, {FIRST_PRICE_LEVEL} AS level FROM looked
   WHERE receipt_item_id IS NOT NULL AND (price IS NULL OR price > 1000)
   UNION ALL
-  SELECT 'quantity', {_FIRST_QUANTITY_LEVEL} FROM looked
+  SELECT 'quantity', {FIRST_QUANTITY_LEVEL} FROM looked
   WHERE receipt_item_id IS NOT NULL AND (quantity IS NULL OR quantity > 50))
 GROUP BY measure, level"""
 
@@ -264,13 +267,13 @@ def _report(as_written: bool) -> str:
     if as_written:
         total = f"""CASE WHEN total_price IS NULL OR total_price > 1000 THEN
               sum(coalesce(CASE WHEN price < 100 THEN CAST(price AS DOUBLE) END,
-                           {_PRICE_CASCADE})) OVER (PARTITION BY receipt_id)
+                           {PRICE_CASCADE})) OVER (PARTITION BY receipt_id)
             WHEN total_price < 1000 THEN CAST(total_price AS DOUBLE) END"""
         total_flag = "total_price IS NULL"
     else:
         total = f"""CASE WHEN total_price IS NULL OR total_price > 1000 THEN
               sum(CASE WHEN receipt_item_id IS NOT NULL THEN coalesce(
-                    CASE WHEN price < 100 THEN CAST(price AS DOUBLE) END, {_PRICE_CASCADE}) END)
+                    CASE WHEN price < 100 THEN CAST(price AS DOUBLE) END, {PRICE_CASCADE}) END)
                 OVER (PARTITION BY receipt_id)
             ELSE CAST(total_price AS DOUBLE) END"""
         total_flag = "total_price IS NULL OR total_price > 1000"
@@ -293,10 +296,10 @@ SELECT customer_key AS customer_id,
     AS receipt_item_tertiary_category_name,
   brand_name AS receipt_item_brand_name,
   global_product_id AS receipt_item_product_upc,
-  CASE WHEN {item_guard}(price IS NULL OR price > 1000) THEN {_PRICE_CASCADE}
+  CASE WHEN {item_guard}(price IS NULL OR price > 1000) THEN {PRICE_CASCADE}
        ELSE CAST(price AS DOUBLE) END AS receipt_item_price,
   {item_guard}(price IS NULL OR price > 1000) AS receipt_item_price_imputed_flag,
-  CASE WHEN {item_guard}(quantity IS NULL OR quantity > 50) THEN {_QUANTITY_CASCADE}
+  CASE WHEN {item_guard}(quantity IS NULL OR quantity > 50) THEN {QUANTITY_CASCADE}
        ELSE CAST(quantity AS DOUBLE) END AS receipt_item_quantity,
   {item_guard}(quantity IS NULL OR quantity > 50) AS receipt_item_quantity_imputed_flag
 FROM looked"""
