@@ -7,16 +7,21 @@ of each ``*.csv`` file in the scanned inbound folders.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.naming import unique_with_suffix
 from tillroll.operators import landing as ops
 from tillroll.session import run_dir
+from tillroll.sinks.catalog import computed_once
 from tillroll.sources import csv_text
 from tillroll.sources.landing import csv_inventory, inventory_columns
 from tillroll.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DELIVERIES = "landed_files"
 
 # Data columns of the known file layouts, which come first in the consolidated master table.
@@ -88,8 +93,13 @@ def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.join(ops.provenance(files), "path")
 
 
-def csv_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.json_records(parsed(spark, data_dir))
+def csv_to_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every CSV record as a JSON object. The records of each file are also written as
+    one JSON Lines file, in its own folder ``path=...`` below ``out_dir``."""
+    records = computed_once(ops.json_records(parsed(spark, data_dir)), "json-records")
+    (records.repartition("path").sortWithinPartitions("path", "record_no").select("path", "record")
+     .write.partitionBy("path").text(out_dir or run_dir(spark, "jsonl-files")))
+    return records
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +125,21 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json(rows: DataFrame, out_dir: str, client: str = "testorg") -> str:
     """Write rows as JSON Lines, NULL fields left out, to ``<out_dir>/<client>.json``
-    (a folder of part files) and return that path."""
+    (a folder of part files), log that path and return it."""
     path = f"{out_dir.rstrip('/')}/{client}.json"
     rows.select(ops.export_record(rows).alias("value")).write.mode("errorifexists").text(path)
+    log.info("wrote %s", path)
     return path
 
 
 def sparse_json_export(spark: SparkSession, data_dir: str, client: str = "testorg",
                        out_dir: str | None = None) -> DataFrame:
     """Write the master table as JSON Lines to ``<out_dir>/<client>.json`` and
-    return the written records read back from that path (``export_json``
-    returns the path itself)."""
+    return the written records read back from that path, which is logged and stands
+    in the metadata of their column as ``path``."""
     rows = ops.master_rows(inventory(spark, data_dir), MASTER_COLUMNS)
     path = export_json(rows, out_dir or run_dir(spark, "json-export"), client)
-    return spark.read.text(path).select(F.col("value").alias("record"))
+    return spark.read.text(path).select(F.col("value").alias("record", metadata={"path": path}))
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -57,18 +57,21 @@ def inventory_columns() -> list[str]:
 
 
 def read_landing_folder(spark: SparkSession, folder: str, suffix: str = CSV_SUFFIX) -> DataFrame:
-    """A real folder as landing-area file versions (content decoded as UTF-8).
+    """The files of a real folder tree as landing-area file versions (content decoded
+    as UTF-8), with their paths from ``/landing`` on.
 
-    Owner and creation time are not exposed by the file source and stay NULL.
+    Owner and creation time are not exposed by the file source and stay NULL. It also
+    leaves out files whose names begin with '_' or '.'.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-             .option("recursiveFileLookup", "false").load(folder))
+             .option("recursiveFileLookup", "true").load(folder))
+    path = F.regexp_extract("path", r"(/landing/.*)$", 1)
     return files.select(
-        F.col("path"),
-        F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("dir_path"),
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        F.xxhash64(path).alias("file_id"),
+        F.regexp_extract(path, r"^/landing/([^/]*)/", 1).alias("org_code"),
+        F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("dir_path"),
+        F.regexp_extract(path, r"([^/]*)$", 1).alias("file_name"),
         F.lit(None).cast("string").alias("owner"),
-        F.col("length"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.decode("content", "UTF-8").alias("content"))
