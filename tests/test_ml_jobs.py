@@ -3,6 +3,7 @@ small hand-made cases."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,19 @@ def test_line_fit(spark):
     assert r["n_train"] == 3 and math.isclose(r["slope"], 2) and math.isclose(r["intercept"], 1)
     same_x = spark.createDataFrame([(1.0, 1.0), (1.0, 3.0)], "x double, y double")
     assert ml.fit_line(same_x, "x", "y").first()["slope"] is None
+
+
+def test_far_and_extreme_rows_find_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    usual = rng.normal(size=(400, 2)).round(2)
+    train = np.vstack([usual, [[1e6, -1e6], [0.0, 5e4]]])
+    test = np.vstack([rng.normal(size=(40, 2)), [[900.0, 0.0], [-3e5, 2e5], [1e6, -1e6], [30.0, -40.0]]])
+    frames = [spark.createDataFrame([(i, i % 3, *map(float, row)) for i, row in enumerate(rows)],
+                                    "id long, label int, x double, y double") for rows in (train, test)]
+    got = {}
+    for r in ml.nearest_neighbours(*frames, ["x", "y"], "id", "label", 7).collect():
+        got.setdefault(r.test_id, {})[r.rank] = r.train_id
+    for i, row in enumerate(test):
+        distance = np.sqrt(((train - row) ** 2).sum(axis=1))
+        nearest = np.lexsort((np.arange(len(train)), distance))[:7]
+        assert [got[i][rank] for rank in range(1, 8)] == nearest.tolist()

@@ -127,6 +127,47 @@ def _collapse_duplicates(train: DataFrame, feature_cols: list[str], id_col: str,
         .drop("_salt", "_r")
 
 
+#: Rounds of the grid search, after which few test rows are left.
+GRID_ROUNDS = 6
+#: Cells per measurement in which training rows are summed up for the rows left over.
+CELLS_PER_SIDE = 6
+
+
+def _pairs_through_cells(pending: DataFrame, train: DataFrame, usual: list[list[float]],
+                         need: int) -> DataFrame:
+    """Test rows beside all training rows that can be among their ``need`` nearest,
+    however far away these are.
+
+    Training rows are put in at most ``CELLS_PER_SIDE ** d`` cells, the outer ones open
+    to the outside. The cells' sizes and bounds tell, for each test row, a distance
+    within which ``need`` rows lie for certain; only cells that begin within it are
+    looked into.
+    """
+    d = len(usual)
+
+    def side(i: int) -> Column:
+        low, high = usual[i]
+        place = F.floor((F.col(f"t{i}") - low) / (((high - low) or 1.0) / CELLS_PER_SIDE))
+        return F.greatest(F.lit(0), F.least(F.lit(CELLS_PER_SIDE - 1), place)).cast("int")
+
+    placed = train.withColumn("cell", F.array(*[side(i) for i in range(d)]))
+    cells = placed.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.min(f"t{i}").alias(f"lo{i}") for i in range(d)],
+        *[F.max(f"t{i}").alias(f"hi{i}") for i in range(d)])
+    below = [F.col(f"lo{i}") - F.col(f"q{i}") for i in range(d)]
+    above = [F.col(f"q{i}") - F.col(f"hi{i}") for i in range(d)]
+    begins = sum((F.greatest(lo, hi, F.lit(0.0)) ** 2 for lo, hi in zip(below, above)), F.lit(0.0))
+    ends = sum((F.greatest(F.abs(lo), F.abs(hi)) ** 2 for lo, hi in zip(below, above)), F.lit(0.0))
+    by_test = Window.partitionBy("test_id")
+    so_far = F.sum("_rows").over(by_test.orderBy("_ends").rangeBetween(Window.unboundedPreceding, 0))
+    reach = (pending.join(F.broadcast(cells)).withColumns({"_begins": begins, "_ends": ends})
+             .withColumn("_so_far", so_far)
+             .withColumn("_enough", F.min(F.when(F.col("_so_far") >= need, F.col("_ends"))).over(by_test))
+             # a little more, as the squares are rounded
+             .where(F.col("_begins") <= F.col("_enough") * (1 + 1e-9)))
+    return reach.select("test_id", "cell", *[f"q{i}" for i in range(d)]).join(placed, "cell")
+
+
 def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str],
                        id_col: str, label_col: str, k: int, slack: float = 1.0,
                        growth: float = 1.5) -> DataFrame:
@@ -139,8 +180,9 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
     A test row is settled once it has ``k`` candidates within ``slack * r``:
     with ``slack = 1`` its neighbours are then exact; with ``slack > 1`` the
     k-th chosen distance is at most ``slack`` times the exact one. Pending rows
-    go round again with a larger radius. Only pairs inside the probed cells
-    are formed, never all pairs.
+    go round again with a larger radius. The few that are still open after
+    ``GRID_ROUNDS`` lie far out and are matched through summaries of cells (see
+    ``_pairs_through_cells``). All pairs are never formed.
 
     Returns (test id, rank, neighbour id, neighbour label, distance).
     """
@@ -162,14 +204,9 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
                    *[F.col(c).alias(f"t{i}") for i, c in enumerate(feature_cols)])
     tr = tr.checkpoint(eager=True)
 
-    # The search ends where it covers all rows, test rows far from any training row included.
-    both = train.select(*feature_cols).union(test.select(*feature_cols))
-    bounds = both.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(feature_cols)],
-                      *[F.max(c).alias(f"hi{i}") for i, c in enumerate(feature_cols)]).first()
-    diameter = (max(float(bounds[f"hi{i}"]) - float(bounds[f"lo{i}"]) for i in range(d)) or 1.0) * math.sqrt(d)
     # Quantiles keep a single extreme measurement from widening the first cells.
     usual = train.approxQuantile(feature_cols, [0.02, 0.98], 0.01)
-    span = max(high - low for low, high in usual) or diameter / math.sqrt(d)
+    span = max(high - low for low, high in usual) or 1.0
     # First radius: half the side of a cube expected to hold ~need rows if
     # spread evenly. A smaller start lets rows in dense regions settle with
     # fewer candidates at the price of more rounds for sparse ones.
@@ -181,13 +218,16 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
                         for combo in itertools.product((-1, 0, 1), repeat=d)])
     settled: list[DataFrame] = []
     while True:
-        last = r >= diameter
-        cells = tr.select("*", *[F.floor(F.col(f"t{i}") / r).alias(f"c{i}") for i in range(d)])
-        probes = pending.select(
-            "*", F.explode(offsets).alias("_off")).select(
-            "test_id", *[f"q{i}" for i in range(d)],
-            *[(F.floor(F.col(f"q{i}") / r) + F.col("_off")[i]).alias(f"c{i}") for i in range(d)])
-        pairs = probes.join(cells, [f"c{i}" for i in range(d)])
+        last = len(settled) == GRID_ROUNDS
+        if last:
+            pairs = _pairs_through_cells(pending, tr, usual, need)
+        else:
+            cells = tr.select("*", *[F.floor(F.col(f"t{i}") / r).alias(f"c{i}") for i in range(d)])
+            probes = pending.select(
+                "*", F.explode(offsets).alias("_off")).select(
+                "test_id", *[f"q{i}" for i in range(d)],
+                *[(F.floor(F.col(f"q{i}") / r) + F.col("_off")[i]).alias(f"c{i}") for i in range(d)])
+            pairs = probes.join(cells, [f"c{i}" for i in range(d)])
         dist = F.sqrt(sum(((F.col(f"q{i}") - F.col(f"t{i}")) ** 2 for i in range(d)),
                           F.lit(0.0)))
         pairs = pairs.select("test_id", "train_id", "train_label", dist.alias("distance"))
@@ -205,8 +245,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
             .checkpoint(eager=True)
         if last or pending.isEmpty():
             break
-        # rows that are still open after some rounds lie far out
-        r = min(r * (growth if len(settled) < 6 else 4 * growth), diameter)
+        r *= growth
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
