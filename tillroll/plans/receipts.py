@@ -18,6 +18,7 @@ from tillroll.functions.datetime import age_in_years, utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators import receipts as rc
 from tillroll.operators.ordering import with_position
+from tillroll.plans.imputation_views import create_level_views
 from tillroll.sinks.catalog import (computed_once, create_table_if_absent, replace_table,
                                     replace_tables)
 from tillroll.sources.tables import read_table, read_tables
@@ -227,13 +228,12 @@ def _level_tables(facts: DataFrame) -> dict[int, DataFrame]:
 
 def named_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the seven levels as temporary views under their published
-    names; return each view's name and row count. The views compute their rows
-    when queried; the counts come from fact rows that are built once."""
-    facts = fact_rows(spark, data_dir)
-    for number, table in _level_tables(facts).items():
-        table.createOrReplaceTempView(imp.level(number).view_name)
+    names; return each view's name and row count. The views read the tables as
+    they are when queried; the counts come from fact rows that are built once."""
+    create_level_views(spark, data_dir)
+    facts = computed_once(fact_rows(spark, data_dir), "facts")
     counts = None
-    for number, table in _level_tables(computed_once(facts, "facts")).items():
+    for number, table in _level_tables(facts).items():
         c = table.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(imp.level(number).view_name).alias("view_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
