@@ -4,10 +4,15 @@ The file contents are made up for these tests."""
 import datetime as dt
 import json
 import os
+import re
+from collections import Counter
 
 from tillroll.plans import landing, loaders
 from tillroll.streaming import file_drops
 
+from . import landing_reference as ref
+from .conftest import sf_dir
+
 
 def deliver(spark, folder, *files):
     """A deliveries table holding (file name, content) pairs, delivered in this order."""
@@ -84,3 +89,29 @@ def test_a_real_folder(spark, scratch_dir):
     master = spark.table("real_folder.master_table")
     assert {(r.Id, r.City, r.Colour, r.filename) for r in master.collect()} == {
         ("1", "Rome", None, "a 1.csv"), ("2", "Oslo", None, "a 1.csv"), ("3", None, "red", "b+ü%20.csv")}
+
+
+def test_only_new_records_are_loaded(spark, scratch_dir):
+    d = deliver(spark, scratch_dir, ("x.csv", "Id,City\n1,Rome\n1,Rome\n2,\n"), ("x.csv", "City,Id,Note\nRome,1,\n,2,\n,3,\n"),
+                ("x.csv", "Id,City\n1,Rome\n1,Rome\n1,Rome\n"), ("y.csv", "Id,City\n1,Rome\n"), ("x.csv", ""))
+    for new in ([3, 1, 1, 1, 0], [0, 0, 0, 0, 0]):
+        report = loaders.delivery_delta_load(spark, d, f"{scratch_dir}/out").orderBy("file_id").collect()
+        assert [(r.records, r.records_new) for r in report] == list(zip([3, 3, 3, 1, 0], new))
+    assert spark.read.parquet(f"{scratch_dir}/out/records").where("table_name = 'x'").count() == 5
+
+
+def test_delta_load_matches_counting(spark):
+    d = sf_dir("odd")
+    files = [f.asDict() for f in spark.read.parquet(f"{d}/landed_files.parquet").orderBy("file_id").collect()]
+    most, expected = {}, []
+    for f in files:
+        if not re.fullmatch("/landing/[^/]+/inbound", f["dir_path"] or "") or not (f["file_name"] or "").endswith(".csv"):
+            continue
+        header, records = ref.header_and_records(f)
+        names = ref.numbered(header or [])
+        counts = Counter(frozenset((n, v) for n, v in zip(names, r) if v) for r in records)
+        held = most.setdefault((f["dir_path"], f["file_name"]), Counter())
+        expected.append((f["file_id"], len(records), sum((counts - held).values())))
+        held |= counts
+    got = loaders.delivery_delta_load(spark, d).select("file_id", "records", "records_new").collect()
+    assert sorted(map(tuple, got)) == sorted(expected)

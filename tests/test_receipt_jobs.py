@@ -67,3 +67,15 @@ def test_receipt_report_as_written(spark, scale):
     d = sf_dir(scale)
     assert_same_rows(jobs.receipt_report_as_written(spark, d), d,
                      sql.RECEIPT_REPORT_AS_WRITTEN_SQL)
+
+
+def test_stored_answer_is_kept(spark):
+    first = jobs.ctas_if_absent(spark, sf_dir("sf0.001"), "kept_answer").count()
+    assert jobs.ctas_if_absent(spark, sf_dir("odd"), "kept_answer").count() == first
+
+
+def test_both_cleaned_tables_are_stored(spark):
+    d = sf_dir("odd")
+    jobs.clean_receipt_measures(spark, d, "cleaned_items", "cleaned_receipts")
+    assert_same_rows(spark.table("cleaned_items"), d, sql.CLEAN_RECEIPT_MEASURES_SQL)
+    assert_same_rows(spark.table("cleaned_receipts"), d, sql.RETYPE_NUMERIC_SQL)
