@@ -60,6 +60,17 @@ def test_similar_groups_match_all_pairs(docs):
     assert got == wanted
 
 
+def test_similar_groups_beside_a_pivot_of_another_size(spark):
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+    rare, first, second = words("rare", 40), words("first", 58), words("second", 38)
+    texts = [rare + first + words("a", 7), rare + first + words("b", 2), rare + second]
+    texts += [passage + words(f"own{i}x", 100) for i, passage in enumerate([first, second] * 10)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in similar_groups(spark.createDataFrame(rows, "doc_id int, text string"), size=1).collect()}
+    assert got == {i: i for i in range(len(texts))} | {1: 0}
+
+
 def test_passages_are_found_and_cut(spark):
     item, short = _text(30), "tiny benchmark item"
     docs = spark.createDataFrame([(1, f"{_text(20)}, {item.upper()} end."), (2, "A tiny-benchmark item!"), (3, None), (4, item[:40])], "doc_id int, text string")

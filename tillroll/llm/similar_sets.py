@@ -11,7 +11,7 @@ its group: texts are returned with the group that chains of links lead to.
    one pivot of each of its lists only: the set with the fewest rare shingles,
    which is the original where the others are its edited copies.
 4. What the pivots' overlaps imply settles most other pairs: those already in
-   one group, and those whose common part with the pivot leaves too little room.
+   one group, and those whose computed overlaps with the pivot leave too little room.
    Lists are cut into blocks by set size, and blocks too far apart are skipped.
    The pairs left over are compared exactly.
 """
@@ -208,19 +208,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75,
     groups = components(links)
 
     room = with_pivot.join(groups.toDF("set_id", "label"), "set_id", "left").select(
-        "token", "set_id", "n", "pos", "pivot", F.least("n", "m").alias("most"), F.coalesce("label", "set_id").alias("label"))
+        "token", "set_id", "n", "pos", "pivot", F.coalesce("label", "set_id").alias("label"))
     mixed = room.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("length")).where("low < high and length > 2")
     room = (room.join(mixed.select("token"), "token").where("set_id <> pivot")
             .join(known.select(F.col("a").alias("set_id"), F.col("b").alias("pivot"), "common"), ["set_id", "pivot"], "left")
-            .select("token", "set_id", "n", "pos", "label", F.coalesce("common", "most").alias("common"),
+            .select("token", "set_id", "n", "pos", "label", "common",
                     F.floor(F.log(F.col("n")) / math.log(100 / percent) + 1e-9).alias("block")))
     room = stored(room, "room")
     larger = room.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("pos").alias("pos_m"),
                          F.col("label").alias("label_m"), F.col("common").alias("common_m"),
                          F.explode(F.array(F.col("block"), F.col("block") - 1)).alias("block"))
+    # what two sets can share within their pivot and beyond it; an overlap that was not computed bounds neither
+    within, beyond = F.least("common", "common_m"), F.least(F.expr("n - common"), F.expr("m - common_m"))
     rest = (room.withColumnRenamed("set_id", "a").join(larger, ["token", "block"])
             .where("label <> label_m and (n < m or n = m and a < b)").where(_possible(percent))
-            .where(F.least("common", "common_m") + F.least(F.expr("n - common"), F.expr("m - common_m")) >= _needed(percent))
+            .where(F.col("common").isNull() | F.col("common_m").isNull() | (within + beyond >= _needed(percent)))
             .select("a", "b", "n", "m").distinct())
     more = _compared(rest, measured, docs, size).where(linked).select("a", "b")
     groups = components(links.union(more))
