@@ -123,6 +123,12 @@ def test_main_text_with_and_without_an_article(spark):
     assert got == {i: f"story {i}" for i in range(8)} | {8: "A & B xy z", 9: ""}
 
 
+def test_main_text_of_a_page_repeated_on_its_site(spark):
+    pages = [(i, f"http://h/a?visit={i}", "<body><div>one story</div><p>and its end</p></body>") for i in range(10)]
+    got = extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert [r.text for r in got] == ["one story and its end"] * 10
+
+
 def test_archives_round_trip(spark, scratch_dir):
     rows = [("1", "http://a b", b"x" * 2000), ("2", None, b"x" * 2000), ("3", "u", b""), ("4", "u", None), ("5", "u", bytes(range(256)))]
     index = write_archives(share_payloads(spark.createDataFrame(rows, "record_id string, url string, payload binary")), scratch_dir, frame_bytes=500)

@@ -1,9 +1,10 @@
 """The main text of web pages, without what their site repeats around it.
 
 Each page is split into blocks of text. A page that marks its article is taken at
-its word. For any page, every subtree outside an article is hashed, and the pages
-of a host that hold it are counted in Spark: subtrees that recur on many pages are
-the site's template and are deleted where no article is marked.
+its word. For any page, every subtree outside an article is hashed, and the different
+pages of a host that hold it are counted in Spark: subtrees that recur on many of them
+are the site's template and are deleted where no article is marked. Copies of a page,
+or one page under several URLs, count once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.stored import stored
 from tillroll.sources.tables import read_table
 
-#: A subtree is template if so many pages of its host have it, and this share of them.
+#: A subtree is template if so many different pages of its host have it, and this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.01
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?""", re.S)
@@ -38,11 +39,11 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {
 _HOLDERS = set("article main section div ul ol dl table tr td th blockquote body".split())
 
 
-def page_blocks(page: str) -> tuple[list, list]:
+def page_blocks(page: str) -> tuple[list, list, int]:
     """Splits a page into blocks of text.
 
-    Returns its blocks, each with the subtrees that hold it, and all subtrees outside
-    an article. With an article, only its blocks are returned, held by none.
+    Returns its blocks, each with the subtrees that hold it, all subtrees outside an
+    article, and a hash of its content, which tells different pages apart. With an article, only its blocks are returned, held by none.
     """
     stack, parts, blocks, seen, at = [], [], [], [], 0
     # of each open element: tag, whether it is dropped, whether in an article, its first part, the block subtrees it is in
@@ -112,9 +113,10 @@ def page_blocks(page: str) -> tuple[list, list]:
     text(page[at:])
     end_block()
     close(0)
+    content = xxhash.xxh64_intdigest("\0".join([*parts, *(said for said, _, _ in blocks)])) - (1 << 63)
     if found_article:
-        return [(said, []) for said, inside, _ in blocks if inside], sorted(set(subtrees.values()))
-    return [(said, [subtrees[i] for i in held if i in subtrees]) for said, _, held in blocks], sorted(set(subtrees.values()))
+        return [(said, []) for said, inside, _ in blocks if inside], sorted(set(subtrees.values())), content
+    return [(said, [subtrees[i] for i in held if i in subtrees]) for said, _, held in blocks], sorted(set(subtrees.values())), content
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -130,24 +132,26 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     def split(batches):
         for batch in batches:
-            blocks, subtrees = [], []
+            blocks, subtrees, contents = [], [], []
             for page in batch["html"]:
-                found, held = page_blocks(page.as_py() or "")
+                found, held, content = page_blocks(page.as_py() or "")
                 blocks.append([{"text": t, "held": h} for t, h in found])
                 subtrees.append(held)
+                contents.append(content)
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], batch["page_key"], pa.array(blocks, pa.list_(block)), pa.array(subtrees, pa.list_(pa.int64()))],
-                ["page_id", "url", "page_key", "blocks", "subtrees"])
+                [batch["page_id"], batch["url"], batch["page_key"], pa.array(blocks, pa.list_(block)), pa.array(subtrees, pa.list_(pa.int64())),
+                 pa.array(contents, pa.int64())], ["page_id", "url", "page_key", "blocks", "subtrees", "content"])
 
     pages = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"),
                          F.xxhash64(id_column, url_column, html_column).alias("page_key"))
     kind = pages.schema["page_id"].dataType.simpleString()
     split_pages = stored(pages.mapInArrow(
-        split, f"page_id {kind}, url string, page_key long, blocks array<struct<text: string, held: array<long>>>, subtrees array<long>"), "blocks")
+        split, f"page_id {kind}, url string, page_key long, blocks array<struct<text: string, held: array<long>>>, subtrees array<long>, content long"), "blocks")
     split_pages = split_pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit("")))
     unmarked = F.exists("blocks", lambda b: F.size(b["held"]) > 0)
-    hosts = split_pages.groupBy("host").agg(F.count("*").alias("of"))
-    template = (split_pages.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    different = split_pages.groupBy("host", "content").agg(F.first("subtrees").alias("subtrees"))
+    hosts = different.groupBy("host").agg(F.count("*").alias("of"))
+    template = (different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= template_pages).join(hosts, "host").where(F.col("n") >= template_share * F.col("of")).select("host", "subtree"))
     repeated = (split_pages.where(unmarked).select("page_key", "host", F.explode("subtrees").alias("subtree")).distinct()
                 .join(template, ["host", "subtree"]).groupBy("page_key").agg(F.collect_list("subtree").alias("repeated")))
