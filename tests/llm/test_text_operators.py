@@ -129,6 +129,19 @@ def test_main_text_of_a_page_repeated_on_its_site(spark):
     assert [r.text for r in got] == ["one story and its end"] * 10
 
 
+def test_main_text_in_parts_named_like_others(spark):
+    share = "<div class='share-buttons'>Share this</div>"
+    bodies = [
+        "<div class='has-sidebar'><article>story 0</article></div>", "<main class='no-sidebar'>story 1</main>",
+        "<form><div>story 2</div></form>", "<form><article>story 3</article></form><p>foot</p>", "<div class='search'><main>story 4</main></div>",
+        "<div class='sidebar'><article>story 5</article></div>",
+        "<article><section id='related-work'>story</section><h2 id='search'>6</h2></article><aside><article>other</article></aside>",
+        *(f"<article><p>story</p>{share}<h2>{i}</h2><div class='comments'>rude</div></article>" for i in range(7, 13))]
+    pages = [(i, "http://h/", f"<html><body class='search'>{b}</body></html>") for i, b in enumerate(bodies)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"story {i}" for i in range(13)}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     rows = [("1", "http://a b", b"x" * 2000), ("2", None, b"x" * 2000), ("3", "u", b""), ("4", "u", None), ("5", "u", bytes(range(256)))]
     index = write_archives(share_payloads(spark.createDataFrame(rows, "record_id string, url string, payload binary")), scratch_dir, frame_bytes=500)
