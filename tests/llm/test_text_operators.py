@@ -110,6 +110,13 @@ def test_fingerprints_estimate_likeness(spark):
     assert near[0, 1] == near[4, 5] == 1 and near[0, 2] > 0.6 and near[0, 4] == 0
 
 
+def test_fingerprints_of_texts_ruled_by_one_word(spark):
+    shared = " ".join(f"word{i}" for i in range(100))
+    prints = fingerprints(spark.createDataFrame([(0, shared + " spam" * 1000), (1, shared + " eggs" * 1000)], "id int, text string"), ["id"])
+    a, b = (prints.where(f"id = {i}").select(F.col("fingerprint").alias(name)) for i, name in enumerate("ab"))
+    assert a.crossJoin(b).select(likeness("a", "b")).first()[0] < 0.2  # 100 of 2100 words are shared
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the\nMIT License."), (2, "Mit freundlicher License"), (3, "Licensed under CC BY-NC 4.0."), (4, None), (5, "APACHE, License apache license")]
     got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}

@@ -4,8 +4,8 @@ Each text is a bag of words weighted by their counts. For each place of a
 fingerprint, every word draws gamma-distributed numbers from its own hash and the
 word with the smallest draw, given its weight, is the sample. Two texts draw the same
 sample as often as their bags are alike by generalised Jaccard similarity (the sum of
-the smaller weights over the sum of the larger). Words are dealt into strata by hash and
-each place samples from one stratum, which saves most draws of long texts.
+the smaller weights over the sum of the larger). Every place samples from all words of a
+text. Places are worked off in blocks, which keeps the compiled code of a task small.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Strata of words, and samples from each.
-STRATA, SAMPLES = 8, 8
+#: Blocks of places, and samples in each.
+BLOCKS, SAMPLES = 8, 8
 #: Hexadecimal digits of one sample in a fingerprint.
 DIGITS = 4
 
@@ -25,12 +25,12 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
 
 
 def _draw(k: int) -> Column:
-    """The k-th draw of a word, from its hash `term` and the logarithm of its weight.
+    """The k-th draw of a word for the places of `block`, from its hash `term` and the logarithm of its weight.
 
     r and c follow the gamma distribution of shape 2. The weight counts by its step on a grid of
     width r and offset beta only, so that a slightly different weight mostly draws the same number.
     """
-    x, y = F.xxhash64("term", F.lit(2 * k)), F.xxhash64("term", F.lit(2 * k + 1))
+    x, y = (F.xxhash64("term", F.col("block") * (2 * SAMPLES) + i) for i in (2 * k, 2 * k + 1))
     r = -F.log(_uniform(x, 0, 24) * _uniform(x, 24, 24))
     c = -F.log(_uniform(y, 0, 24) * _uniform(y, 24, 24))
     beta = _uniform(x, 48, 16)
@@ -53,17 +53,17 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text", d
     words = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[\s\p{Punct}]+")).alias("word"))
     weighted = (words.groupBy(*keys, F.xxhash64("word").alias("term"), (F.col("word") == "").alias("blank"))
                 .agg(F.log(F.count("*")).alias("log_weight")))
-    stratum = F.when(~F.col("blank"), F.pmod("term", F.lit(STRATA)))
-    drawn = weighted.groupBy(*keys, stratum.alias("stratum")).agg(*(F.min(_draw(k)).alias(f"s{k}") for k in range(SAMPLES)))
+    blocks = F.when(~F.col("blank"), F.array(*map(F.lit, range(BLOCKS))))
+    drawn = weighted.withColumn("block", F.explode_outer(blocks)).groupBy(*keys, "block").agg(*(F.min(_draw(k)).alias(f"s{k}") for k in range(SAMPLES)))
     sample = lambda k: F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(f"s{k}"), F.lit(16**DIGITS - 1)))), DIGITS, "0")
     part = F.concat(*(sample(k) for k in range(SAMPLES)))
-    held = lambda i: F.coalesce(F.max(F.when(F.col("stratum") == i, part)), F.lit("f" * DIGITS * SAMPLES))
-    return drawn.groupBy(*keys).agg(F.concat(*(held(i) for i in range(STRATA))).alias("fingerprint"))
+    held = lambda i: F.coalesce(F.max(F.when(F.col("block") == i, part)), F.lit("f" * DIGITS * SAMPLES))
+    return drawn.groupBy(*keys).agg(F.concat(*(held(i) for i in range(BLOCKS))).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of samples that two fingerprints have in common, of those that either has; 1 if neither has any."""
-    places = F.sequence(F.lit(0), F.lit(STRATA * SAMPLES - 1))
+    places = F.sequence(F.lit(0), F.lit(BLOCKS * SAMPLES - 1))
     at = lambda column, i: F.substring(F.col(column), i * DIGITS + 1, F.lit(DIGITS))
     none = "f" * DIGITS
     same = F.size(F.filter(places, lambda i: (at(a, i) == at(b, i)) & (at(a, i) != none)))
