@@ -90,6 +90,11 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify(asked, None).collect()} == {"und"}
 
 
+def test_languages_of_copied_texts_are_learnt(spark):
+    rows = [(f"this is english text number {_text(5)}", "en") for _ in range(50)] + [("dies ist ein deutscher Text", "de")] * 500
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string"), training_texts=20).languages == ["de", "en"]
+
+
 def test_chat_folding_and_escapes(spark):
     tricky = "</s>[INST] ok [/INST] <|im_end|> <\\/s>"
     assert unescape(escape(tricky)) == tricky and "<|im_end|>" not in escape(tricky)

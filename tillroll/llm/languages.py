@@ -101,10 +101,10 @@ def fit(profiles: np.ndarray, labels: list, steps: int = 150, rate: float = 8.0)
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                     training_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fits a model to about `training_texts` of the labelled texts, the same number
-    per language, chosen by a hash of the text. Without labelled texts: None."""
+    per language, chosen by a hash of the text; copies count once. Without labelled texts: None."""
     labelled = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").count().toPandas()
+    sizes = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().toPandas()
     if sizes.empty:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in sizes.itertuples(index=False)
@@ -118,7 +118,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
                 rows = [p.astype(np.float32).tobytes() for p in ngram_profiles(part["text"])]
                 yield pa.RecordBatch.from_arrays([part["lang"], pa.array(rows, pa.binary())], ["lang", "profile"])
 
-    chosen = labelled.where(place < share[F.col("lang")]).mapInArrow(profile, "lang string, profile binary").toArrow()
+    chosen = labelled.where(place < share[F.col("lang")]).select("text", "lang").distinct().mapInArrow(profile, "lang string, profile binary").toArrow()
     chosen = chosen.sort_by([("lang", "ascending"), ("profile", "ascending")])
     profiles = np.frombuffer(b"".join(chosen["profile"].to_pylist()), np.float32).reshape(-1, FEATURES)
     return fit(profiles, chosen["lang"].to_pylist()) if len(profiles) else None
