@@ -24,7 +24,7 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) / (1 << width)
 
 
-def _draw(k: int) -> Column:
+def _draw(k: int, log_weight: str) -> Column:
     """The k-th draw of a word for the places of `block`, from its hash `term` and the logarithm of its weight.
 
     r and c follow the gamma distribution of shape 2. The weight counts by its step on a grid of
@@ -34,31 +34,40 @@ def _draw(k: int) -> Column:
     r = -F.log(_uniform(x, 0, 24) * _uniform(x, 24, 24))
     c = -F.log(_uniform(y, 0, 24) * _uniform(y, 24, 24))
     beta = _uniform(x, 48, 16)
-    step = F.floor(F.col("log_weight") / r + beta)
+    step = F.floor(F.col(log_weight) / r + beta)
     return F.log(c) - r * (step - beta + 1)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text", dealt_by_key: bool = False) -> DataFrame:
-    """The fingerprint of each text: `keys`, which tell the texts apart, and fingerprint.
+def fingerprints(texts: DataFrame, keys: list[str], text_columns: dict[str, str] | None = None, dealt_by_key: bool = False) -> DataFrame:
+    """The fingerprint of each text: `keys`, which tell the rows apart, and fingerprint.
 
     Words are runs of characters other than white space and ASCII punctuation, without
     case. Equal texts have equal fingerprints. A text without words (null, empty, or
-    punctuation only) has the fingerprint of no samples. Rows with equal keys count as one text.
+    punctuation only) has the fingerprint of no samples. Rows with equal keys count as one text;
+    an empty table gives an empty one. Columns not named are not looked at.
 
-    Texts are dealt out by their keys first, and their words then stay where they are;
-    `dealt_by_key` says that this has been done, be it by some of the keys.
+    `text_columns` names several fingerprints and the columns of their texts. The texts of a row,
+    such as versions of one document, share the random numbers of their common words, which are
+    then drawn once. Texts are dealt out by their keys first, and their words then stay where
+    they are; `dealt_by_key` says that this has been done, be it by some of the keys.
     """
-    texts = texts.select(*keys, F.coalesce(text_column, F.lit("")).alias("text"))
+    text_columns = text_columns or {"fingerprint": "text"}
+    said = F.array(*(F.struct(F.lit(i).alias("which"), F.coalesce(column, F.lit("")).alias("text")) for i, column in enumerate(text_columns.values())))
+    texts = texts.select(*keys, said.alias("said"))
     texts = texts if dealt_by_key else texts.repartition(*keys)
-    words = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[\s\p{Punct}]+")).alias("word"))
+    words = (texts.select(*keys, F.explode("said").alias("s"))
+             .select(*keys, "s.which", F.explode(F.split(F.lower("s.text"), r"[\s\p{Punct}]+")).alias("word")))
+    versions = range(len(text_columns))
     weighted = (words.groupBy(*keys, F.xxhash64("word").alias("term"), (F.col("word") == "").alias("blank"))
-                .agg(F.log(F.count("*")).alias("log_weight")))
+                .agg(*(F.log(F.count(F.when(F.col("which") == i, 1))).alias(f"log_weight_{i}") for i in versions)))
     blocks = F.when(~F.col("blank"), F.array(*map(F.lit, range(BLOCKS))))
-    drawn = weighted.withColumn("block", F.explode_outer(blocks)).groupBy(*keys, "block").agg(*(F.min(_draw(k)).alias(f"s{k}") for k in range(SAMPLES)))
-    sample = lambda k: F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(f"s{k}"), F.lit(16**DIGITS - 1)))), DIGITS, "0")
-    part = F.concat(*(sample(k) for k in range(SAMPLES)))
-    held = lambda i: F.coalesce(F.max(F.when(F.col("block") == i, part)), F.lit("f" * DIGITS * SAMPLES))
-    return drawn.groupBy(*keys).agg(F.concat(*(held(i) for i in range(BLOCKS))).alias("fingerprint"))
+    drawn = weighted.withColumn("block", F.explode_outer(blocks)).groupBy(*keys, "block").agg(
+        *(F.min(_draw(k, f"log_weight_{i}")).alias(f"s{k}_{i}") for k in range(SAMPLES) for i in versions))
+    none = "f" * DIGITS
+    sample = lambda k, i: F.coalesce(F.lpad(F.lower(F.hex(F.pmod(F.when(F.col(f"s{k}_{i}").isNotNull(), F.xxhash64(f"s{k}_{i}")), F.lit(16**DIGITS - 1)))), DIGITS, "0"), F.lit(none))
+    part = lambda i: F.concat(*(sample(k, i) for k in range(SAMPLES)))
+    held = lambda i, block: F.coalesce(F.max(F.when(F.col("block") == block, part(i))), F.lit(none * SAMPLES))
+    return drawn.groupBy(*keys).agg(*(F.concat(*(held(i, block) for block in range(BLOCKS))).alias(name) for i, name in enumerate(text_columns)))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -130,7 +130,8 @@ def repeated_lines(docs: DataFrame, least_documents: int = 10, least_chars: int
     unsettled = marked.where("not settled")
     common = (unsettled.groupBy("high", "low", "row_key").agg(F.min(place).alias("first")).groupBy("high", "low")
               .agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") >= least_documents))
-    late = unsettled.join(common, ["high", "low"])
+    # few rows: two runs a range at most, and those longer than a task holds
+    late = unsettled.join(F.broadcast(common), ["high", "low"])
     if keep_first:
         late = late.where((F.col("row_key") != F.col("first.row_key")) | (F.col("line") != F.col("first.line")))
     dropped = marked.where("settled").select("row_key", "line").union(late.select("row_key", "line"))
@@ -156,7 +157,8 @@ def without_lines(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id"
     columns = [c for c in docs.columns if c != "n_dropped"]
     marked = maybe_among(docs.select(F.struct(*columns).alias("row"), _row_key(id_column, text_column).alias("row_key")), dropped, "row_key")
     none = F.lit(0).cast("long").alias("n_dropped")
-    found = marked.where("maybe").join(dropped, "row_key", "left").select("row.*", "n_dropped", "keep_bitmap")
+    # the bitmaps grow with the corpus, so they are not for broadcasting
+    found = marked.where("maybe").join(dropped.hint("merge"), "row_key", "left").select("row.*", "n_dropped", "keep_bitmap")
     cut = found.where("n_dropped is not null").withColumn(text_column, _kept_lines(text_column, "keep_bitmap"))
     return (marked.where("not maybe").select("row.*", none)
             .union(found.where("n_dropped is null").select(*columns, none)).union(cut.select(*columns, "n_dropped")))

@@ -32,7 +32,7 @@ from tillroll.llm.words import UNSPACED, find_words, in_slices, mix, shingle_set
 from tillroll.sources.tables import read_table
 
 #: Shingles held at most while counting frequent ones in a task.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 #: Frequent shingles whose order is kept; it steers the work, not the result.
 FREQUENT_SHINGLES = 1_000_000
 #: Texts from which on a shingle is hot, so that its list is too long for one task.
@@ -89,11 +89,12 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
 def _postings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, mild: int) -> DataFrame:
     """Each set's rarest shingles, as many as a similar set can't all lack."""
     order = np.argsort(frequent)
-    known, rank = frequent[order], order
-    maybe = np.zeros(1 << 24, bool)
-    maybe[(known & np.uint64(len(maybe) - 1)).astype(np.int64)] = True
+    table = docs.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.int32)))
 
     def rarest(batches):
+        known, rank = table.value
+        maybe = np.zeros(1 << 23, bool)
+        maybe[(known & np.uint64(len(maybe) - 1)).astype(np.int64)] = True
         seen = set()
         for batch in in_slices(batches, "text"):
             rows = []
