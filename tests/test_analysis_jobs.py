@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import analysis as jobs
 from tillroll.plans import analysis_sql as sql
@@ -45,3 +46,12 @@ def test_all_baseline_values_by_least_squares(spark):
     assert got["all"].rmse == pytest.approx(np.sqrt(np.mean((x[test] @ weights - y[test]) ** 2)), rel=1e-6)
     assert got["mean"].rmse == pytest.approx(np.sqrt(np.mean((y[~test].mean() - y[test]) ** 2)), rel=1e-9)
     assert got["all"].n_test == test.sum() and got["bmi"].r2 < 1
+
+
+def test_missing_numbers_are_no_failure(spark, scratch_dir):
+    numbers = {"receipts": ["total_price"], "receiptitems": ["price", "quantity"]}
+    for name in ("receipts", "customers", "receiptitemdetails", "receiptitems", "brands", "retailers", "productcategories"):
+        table = spark.read.parquet(f"{sf_dir('odd')}/{name}.parquet")
+        table.withColumns({c: F.lit("(null)") for c in numbers.get(name, [])}).write.parquet(f"{scratch_dir}/{name}.parquet")
+    audit = {r.check_name: r.rows_failed for r in jobs.receipt_integrity_audit(spark, scratch_dir).collect()}
+    assert audit["total_price"] == audit["price"] == audit["quantity"] == 0

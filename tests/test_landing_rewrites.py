@@ -115,3 +115,12 @@ def test_delta_load_matches_counting(spark):
         held |= counts
     got = loaders.delivery_delta_load(spark, d).select("file_id", "records", "records_new").collect()
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_deliveries_of_headers_only(spark, scratch_dir):
+    d = deliver(spark, scratch_dir, ("x.csv", "Id,City\n"), ("iidw_y.csv", "Id\n"), ("z.csv", ""))
+    assert [r.records for r in loaders.publish_partitioned(spark, d).collect()] == [0, 0, 0]
+    assert [r.records for r in loaders.jsonl_gzip(spark, d).collect()] == [0, 0, 0]
+    assert {(r.table_name, r.rows) for r in loaders.register_external_json(spark, d).collect()} == {("x", 0), ("iidwy", 0)}
+    assert {tuple(r) for r in loaders.load_audit(spark, d).collect()} == {("x", 0, 0, 0), ("iidwy", 0, 0, 0)}
+    assert [(r.rows_before, r.rows_after) for r in loaders.csv_dir_to_lake(spark, d).collect()] == [(0, 0)] * 3

@@ -34,12 +34,12 @@ def with_data_class(files: DataFrame, markers=WAREHOUSE_MARKERS) -> DataFrame:
     return files.withColumn("data_class", data_class("file_name", markers))
 
 
-def inferred_types(parsed: DataFrame) -> DataFrame:
+def inferred_types(parsed: DataFrame, records=csv_text.data_records) -> DataFrame:
     """Per file and header position: 'bigint' if every non-empty cell is a
     64-bit integer, else 'double' if every non-empty cell is a decimal number,
     else 'string'. No non-empty cell gives 'double'; a file without data
     records types every column 'string'."""
-    cells = csv_text.long_cells(parsed)
+    cells = csv_text.long_cells(parsed, records)
     value = F.col("value")
     nonempty = value.isNotNull() & (value != "")
     is_int = value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull()
@@ -83,10 +83,10 @@ def json_records(parsed: DataFrame) -> DataFrame:
     return recs.select("path", "record_no", record.alias("record"))
 
 
-def record_maps(parsed: DataFrame, names: Column) -> DataFrame:
+def record_maps(parsed: DataFrame, names: Column, records=csv_text.data_records) -> DataFrame:
     """Data records as maps from the given per-file column names to cell
     text, empty cells and cells missing from short records as NULL."""
-    recs = csv_text.data_records(parsed, keep=["path", "_names"])
+    recs = records(parsed, keep=["path", "_names"])
     values = F.transform("_names", lambda _n, i: F.nullif(csv_text.cell_at(F.col("cells"), i),
                                                           F.lit("")))
     return recs.select("path", "record_no", F.map_from_arrays("_names", values).alias("cells"))
@@ -112,15 +112,17 @@ def master_column_names(parsed: DataFrame) -> DataFrame:
     return heads.join(renames, "safe").select("path", "i", "final")
 
 
-def master_rows(files: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def master_rows(files: DataFrame, columns: list[str] | None = None, parsed: DataFrame | None = None,
+                records=csv_text.data_records) -> DataFrame:
     """All records of all files stacked by column name, with provenance,
     exact repeats removed (NULL equal to NULL).
 
     ``columns`` come first (a column no file holds is all NULL); every other
     column found follows in order of first appearance. Names are read back for
-    this, one row per distinct name, never data.
+    this, one row per distinct name, never data. Files parsed before can be given
+    as ``parsed``, with ``records`` to get their data records.
     """
-    parsed = csv_text.parsed_files(files)
+    parsed = parsed or csv_text.parsed_files(files)
     names = master_column_names(parsed)
     per_file = names.groupBy("path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "final"))),
@@ -130,7 +132,7 @@ def master_rows(files: DataFrame, columns: list[str] | None = None) -> DataFrame
         F.min(F.struct("file_id", "i")).alias("_o"))
     found = [r["final"] for r in firsts.orderBy("_o").select("final").collect()]
     columns = [*(columns or []), *(c for c in found if c not in (columns or []))]
-    maps = record_maps(parsed, F.col("_names"))
+    maps = record_maps(parsed, F.col("_names"), records)
     wide = maps.select("path", *[F.col("cells")[c].alias(c) for c in columns])
     out = wide.join(provenance(files), "path").drop("path")
     return out.distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.functions.cleaning import sentinel_to_null
 from tillroll.functions.datetime import utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators.ml import train_test_split
@@ -153,7 +154,7 @@ def _failures(tables: dict[str, DataFrame], name: str) -> DataFrame:
     if name in WITHOUT_REPEATS:
         rows = tables[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
-    failed = {c: F.when(~F.col(c).rlike(NUMBER_TEXT), copies) for c in NUMBERS[name]}
+    failed = {c: F.when(~sentinel_to_null(c).rlike(NUMBER_TEXT), copies) for c in NUMBERS[name]}
     if name in WITHOUT_REPEATS:
         failed["repeated"] = copies - 1
     for check, (column, other, key) in REFERENCES[name].items():

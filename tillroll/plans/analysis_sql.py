@@ -91,7 +91,7 @@ def _reference(table: str, check: str, column: str, other: str, key: str = "id")
 
 
 def _number(table: str, column: str) -> str:
-    return _check(table, column, f"NOT regexp_full_match({column}, '-?[0-9]+([.][0-9]+)?')")
+    return _check(table, column, f"{column} <> '(null)' AND NOT regexp_full_match({column}, '-?[0-9]+([.][0-9]+)?')")
 
 
 def _repeated(table: str) -> str:

@@ -80,11 +80,11 @@ def header_positions(parsed: DataFrame, keep: list[str] | None = None) -> DataFr
     ).withColumn("position", (F.col("position") + 1).cast("int"))
 
 
-def long_cells(parsed: DataFrame) -> DataFrame:
+def long_cells(parsed: DataFrame, records=data_records) -> DataFrame:
     """One row per data record and header position: the cell text, '' for an
     empty cell and NULL where a short record has no cell; cells beyond the
-    header are dropped."""
-    recs = data_records(parsed)
+    header are dropped. ``records`` gives the data records of parsed files."""
+    recs = records(parsed)
     return recs.select(
         "path", "record_no",
         F.posexplode(F.arrays_zip(F.col("header").alias("name"),

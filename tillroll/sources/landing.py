@@ -3,14 +3,19 @@
 A landing area is seen as a DataFrame of file versions with at least
 ``path``, ``dir_path``, ``file_name``, ``modified_at`` and ``content`` (the
 whole file as UTF-8 text). It comes either from a table of deliveries (one
-row per delivered file version) or from a real folder read with Spark's
-``binaryFile`` source; both feed the same CSV parsing.
+row per delivered file version) or from a real folder. Folders are listed here, as
+Spark's own file source leaves out names that begin with '_' or '.'.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Folders the loaders scan: /landing/<org>/inbound, not its subfolders.
 INBOUND_FOLDER_PATTERN = r"^/landing/[^/]+/inbound$"
@@ -56,22 +61,36 @@ def inventory_columns() -> list[str]:
             "created_at", "modified_at"]
 
 
-def read_landing_folder(spark: SparkSession, folder: str, suffix: str = CSV_SUFFIX) -> DataFrame:
-    """The files of a real folder tree as landing-area file versions (content decoded
-    as UTF-8), with their paths from ``/landing`` on.
+def list_landing_folder(spark: SparkSession, folder: str, suffix: str = CSV_SUFFIX) -> DataFrame:
+    """The files directly in `folder`, and in each ``landing/<org>/inbound`` folder below it,
+    whatever their names begin with: landing-area file versions without their contents.
 
-    Owner and creation time are not exposed by the file source and stay NULL. It also
-    leaves out files whose names begin with '_' or '.'.
+    ``path`` runs from ``/landing`` on, or is the bare name with a '/' before it; ``location`` is the
+    place below ``folder``. Owner and creation time are not told by file systems alike and stay NULL.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-             .option("recursiveFileLookup", "true").load(folder))
-    path = F.regexp_extract("path", r"(/landing/.*)$", 1)
-    return files.select(
-        F.xxhash64(path).alias("file_id"),
-        F.regexp_extract(path, r"^/landing/([^/]*)/", 1).alias("org_code"),
-        F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("dir_path"),
-        F.regexp_extract(path, r"([^/]*)$", 1).alias("file_name"),
-        F.lit(None).cast("string").alias("owner"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.decode("content", "UTF-8").alias("content"))
+    store, root = fs.FileSystem.from_uri(folder)
+    root, files = root.rstrip("/"), []
+    for info in store.get_file_info(fs.FileSelector(root, recursive=True)):
+        inbound = re.search(r"/landing/([^/]+)/inbound/[^/]+\Z", info.path)
+        location = info.path[len(root):]
+        if info.type == fs.FileType.File and location.endswith(suffix) and (inbound or location.count("/") == 1):
+            path = inbound[0] if inbound else location
+            files.append((path, inbound[1] if inbound else None, *path.rsplit("/", 1), location, info.size, info.mtime.replace(tzinfo=None)))
+    listed = spark.createDataFrame(files, "path string, org_code string, dir_path string, file_name string, location string, "
+                                          "length long, modified_at timestamp_ntz")
+    return listed.withColumns({"file_id": F.xxhash64("path"), "owner": F.lit(None).cast("string"),
+                               "created_at": F.lit(None).cast("timestamp_ntz")})
+
+
+def read_landing_folder(spark: SparkSession, folder: str, suffix: str = CSV_SUFFIX) -> DataFrame:
+    """The files of `list_landing_folder` with their whole ``content``, decoded as UTF-8."""
+    @F.arrow_udf(StringType())
+    def content(locations: pa.Array) -> pa.Array:
+        store, root = fs.FileSystem.from_uri(folder)
+        texts = []
+        for location in locations.to_pylist():
+            with store.open_input_file(root.rstrip("/") + location) as file:
+                texts.append(file.read().decode("utf-8", "replace"))
+        return pa.array(texts, pa.string())
+
+    return list_landing_folder(spark, folder, suffix).withColumn("content", content("location"))
