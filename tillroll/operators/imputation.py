@@ -84,8 +84,11 @@ def category_mode(facts: DataFrame) -> DataFrame:
         F.inline(F.array(
             F.struct(F.lit("price").alias("measure"), F.col("price").alias("value")),
             F.struct(F.lit("quantity").alias("measure"), F.col("quantity").alias("value")))))
-    counts = values.groupBy("primary_category_id", "measure", "value").count()
+    return modes_of_counts(values.groupBy("primary_category_id", "measure", "value").count())
 
+
+def modes_of_counts(counts: DataFrame) -> DataFrame:
+    """Category modes from the ``count`` of each primary_category_id, measure and value."""
     def best(measure: str) -> Column:
         ranked = F.struct(F.col("value").isNotNull().alias("present"), F.col("count"),
                           (-F.col("value")).alias("neg_value"))
@@ -150,7 +153,11 @@ def hierarchical_clipped_mean(clipped: DataFrame) -> DataFrame:
         F.sum("clipped_quantity").alias("sq"), F.count("clipped_quantity").alias("nq"),
         F.min("mode_price").alias("min_mode_price"),
         F.min("mode_quantity").alias("min_mode_quantity"))
+    return means_of_pairs(pairs)
+
 
+def means_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Level 1 from the sums, counts and lowest modes of each (retailer_id, global_product_id)."""
     def rollup(key: str, suffix: str) -> DataFrame:
         return pairs.groupBy(key).agg(
             F.sum("sp").alias(f"sp_{suffix}"), F.sum("np").alias(f"np_{suffix}"),
@@ -192,12 +199,12 @@ def mean_level_stats(facts: DataFrame) -> DataFrame:
     aggregate whose grouping id (``gid``) tells the levels apart (never their
     NULL keys)."""
     sets = [[F.col(k) for k in lv.keys] for lv in MEAN_LEVELS]
-    return (complete_rows(facts).groupingSets(sets, *_level_key_columns())
+    return (complete_rows(facts).groupingSets(sets, *level_key_columns())
             .agg(F.sum("price").alias("sp"), F.sum("quantity").alias("sq"),
                  F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
 
 
-def _level_key_columns() -> list[str]:
+def level_key_columns() -> list[str]:
     cols: list[str] = []
     for lv in MEAN_LEVELS:
         cols.extend(k for k in lv.keys if k not in cols)
@@ -207,7 +214,7 @@ def _level_key_columns() -> list[str]:
 def level_gid(number: int) -> int:
     """grouping_id of a level: bit (len-1-i) is set for each key column i the
     level leaves out."""
-    cols = _level_key_columns()
+    cols = level_key_columns()
     keys = level(number).keys
     return sum(1 << (len(cols) - 1 - i) for i, k in enumerate(cols) if k not in keys)
 

@@ -46,6 +46,16 @@ def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.parsed_files(inventory(spark, data_dir))
 
 
+def parsed_once(files: DataFrame) -> DataFrame:
+    """Files cut into records and stored, for jobs that use them several times."""
+    return computed_once(csv_text.parsed_files(files).drop("content"), "parsed-files")
+
+
+def _master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parsed_once(inventory(spark, data_dir))
+    return ops.master_rows(parsed, MASTER_COLUMNS, parsed)
+
+
 def csv_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(spark, data_dir).select(*inventory_columns())
 
@@ -118,7 +128,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed CSV records in one de-duplicated table with provenance,
     exported as keyed JSON Lines (see ``sparse_json_export``)."""
-    rows = ops.master_rows(inventory(spark, data_dir), MASTER_COLUMNS)
+    rows = computed_once(_master_rows(spark, data_dir), "master-rows")
     export_json(rows, run_dir(spark, "master-table"))
     return rows
 
@@ -137,7 +147,7 @@ def sparse_json_export(spark: SparkSession, data_dir: str, client: str = "testor
     """Write the master table as JSON Lines to ``<out_dir>/<client>.json`` and
     return the written records read back from that path, which is logged and stands
     in the metadata of their column as ``path``."""
-    rows = ops.master_rows(inventory(spark, data_dir), MASTER_COLUMNS)
+    rows = _master_rows(spark, data_dir)
     path = export_json(rows, out_dir or run_dir(spark, "json-export"), client)
     return spark.read.text(path).select(F.col("value").alias("record", metadata={"path": path}))
 
@@ -145,7 +155,7 @@ def sparse_json_export(spark: SparkSession, data_dir: str, client: str = "testor
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the master table as UTF-8 CSV with a header row (a folder named
     master_table.csv of part files) and return the rows as they read back."""
-    rows = ops.master_rows(inventory(spark, data_dir), MASTER_COLUMNS)
+    rows = _master_rows(spark, data_dir)
     path = f"{(out_dir or run_dir(spark, 'csv-export')).rstrip('/')}/master_table.csv"
     fmt = "yyyy-MM-dd HH:mm:ss"
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from tillroll.functions.cleaning import clean_measure, sentinel_to_null as _sent
 from tillroll.functions.datetime import age_in_years, utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators import receipts as rc
+from tillroll.operators.level_store import add_delivery, current_levels
 from tillroll.operators.ordering import with_position
 from tillroll.plans.imputation_views import create_level_views
+from tillroll.session import run_dir
 from tillroll.sinks.catalog import (computed_once, create_table_if_absent, replace_table,
                                     replace_tables)
 from tillroll.sources.tables import read_table, read_tables
@@ -246,6 +250,21 @@ def stored_levels(facts: DataFrame, as_written: bool = False) -> dict[int, DataF
     return {1: level1, **imp.levels_from_stats(computed_once(imp.mean_level_stats(facts), "levels"))}
 
 
+def levels_by_delivery(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Feeds the receipts to a store of imputation levels, a delivery per year of purchase, and
+    returns all levels as they then are: level, the values of its keys, and its means.
+
+    Given the store of an earlier run, deliveries that it holds are not read again."""
+    store = store or run_dir(spark, "levels")
+    facts = computed_once(fact_rows(spark, data_dir).withColumn("delivery", F.coalesce(
+        F.year("created_at").cast("string"), F.lit("undated"))), "facts")
+    for row in facts.select("delivery").distinct().orderBy("delivery").collect():
+        add_delivery(spark, store, row.delivery, facts.where(F.col("delivery") == row.delivery))
+    levels = [table.select(F.lit(number).alias("level"), F.array(*imp.level(number).keys).alias("keys"), "avg_price", "avg_quantity")
+              for number, table in current_levels(spark, store).items()]
+    return reduce(DataFrame.unionByName, levels)
+
+
 class Imputation:
     """Fact rows with all seven levels attached.
 
@@ -338,7 +357,8 @@ def imputation_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_rows(imputation: Imputation, as_of=None) -> DataFrame:
     """The 21 report columns for every fact row."""
     w = imputation.as_written
-    rows = imp.with_receipt_sums(imputation.rows, w)
+    # the receipts' sums are joined back to the rows they come from, which are looked up once
+    rows = imp.with_receipt_sums(computed_once(imputation.rows, "looked-up-rows"), w)
     rows = rc.category_names(rows, imputation.tables["productcategories"])
     return rows.select(
         F.col("customer_key").alias("customer_id"),
