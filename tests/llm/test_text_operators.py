@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +13,10 @@ import corpus_pipeline
 from tillroll.llm.chat import escape, fold_events, read_back, render, unescape
 from tillroll.llm.decontamination import find_passages, without_passages
 from tillroll.llm.fingerprints import fingerprints, likeness
-from tillroll.llm.languages import identify, learn_languages
+from tillroll.llm.languages import identify, learn_languages, ngram_profiles
 from tillroll.llm.licenses import find_licenses
 from tillroll.llm.main_text import extract_text
-from tillroll.llm.packing import bucket_limits, pack_texts
+from tillroll.llm.packing import bucket_limits, pack, pack_texts
 from tillroll.llm.pseudo_likelihood import learn_tokens, score_texts
 from tillroll.llm.similar_sets import similar_groups
 from tillroll.llm.warc import read_records, share_payloads, write_archives
@@ -167,11 +168,24 @@ def test_bucket_limits_are_optimal(docs):
     lengths, counts = np.array([1, 3, 4, 9, 10, 20]), np.array([5, 1, 7, 2, 4, 1])
     padding = lambda limits: sum(n * (min(x for x in limits if x >= length) - length) for length, n in zip(lengths, counts, strict=True))
     best = min(padding((*c, 20)) for c in itertools.combinations(lengths[:-1].tolist(), 2))
-    assert padding(bucket_limits(lengths, counts, lengths * counts, 3).tolist()) == best
+    assert padding(bucket_limits(lengths, counts, 3).tolist()) == best
     batches = pack_texts(docs)
     assert batches.count() == docs.count() and batches.where("n_tokens > 0 and (batch_id is null or padding < 0)").isEmpty()
 
 
+def test_long_texts_have_exact_buckets(spark):
+    rng = np.random.default_rng(6)
+    for _ in range(40):
+        lengths = np.unique(rng.integers(1, 5000, rng.integers(1, 10)))
+        counts = rng.integers(1, 40, len(lengths))
+        buckets = int(rng.integers(1, 6))
+        padding = lambda limits: sum(n * (min(x for x in limits if x >= length) - length) for length, n in zip(lengths, counts, strict=True))
+        best = min(padding((*c, lengths[-1])) for c in itertools.combinations(lengths[:-1].tolist(), min(buckets, len(lengths)) - 1))
+        assert padding(bucket_limits(lengths, counts, buckets).tolist()) == best
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate([1001] * 300 + [1005] * 300)], "id int, n_tokens long")
+    assert pack(rows, buckets=2).agg({"padding": "sum"}).first()[0] == 0
+
+
 def test_pseudo_likelihood_prefers_familiar_text(spark):
     known = spark.createDataFrame([(_text(60),) for _ in range(40)], "text string")
     asked = spark.createDataFrame([(_text(20),), ("zq xw vy " * 9,), (None,)], "text string")
@@ -184,3 +198,29 @@ def test_stages_keep_columns_and_survive_an_empty_table(spark, docs):
         assert stage(spark, docs, "").columns == docs.columns
         assert stage(spark, docs.limit(0), "").count() == 0
     assert pack_texts(docs.limit(0)).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark, docs):
+    _, languages = corpus_pipeline.STAGES[0]
+    assert languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == docs.count()
+
+
+def test_benchmark_stage_drops_copies_only(spark, scratch_dir):
+    item = _text(40)
+    spark.createDataFrame([("a", item), ("b", None)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, f"{_text(10)} {item}", "x"), (2, f"{_text(900)} {item[:60]}", "x"), (3, None, "x"), (4, "", None), (5, _text(50), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_hit string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+
+
+def test_long_texts_in_pieces(spark, monkeypatch):
+    """Texts over 1 MB, whose words, n-grams and hits are found piece by piece."""
+    item, filler = _text(30), _text(260_000)
+    docs = spark.createDataFrame([(1, f"{filler} {item} {filler}")], "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).first()
+    assert (found.n_words, found.n_hit, found.hit_spans[0].first) == (520_030, 30, 260_000)
+    texts = pa.array([filler, _text(50), None, item])
+    whole = ngram_profiles(texts)
+    monkeypatch.setattr("tillroll.llm.languages.PIECE_BYTES", 999)
+    assert np.allclose(whole, ngram_profiles(texts))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.stored import stored
 from tillroll.llm.words import ALPHANUMERIC, find_words, in_slices, text_bytes, windows
 from tillroll.sources.tables import read_table
 
@@ -66,12 +67,23 @@ class WindowSet:
                     first = i - int(words.bounds[text])
                     spans[text].append((first, first + length))
                     items[text] |= hit
-        rows = [{"n_words": int(n), "spans": [{"first": a, "last": b} for a, b in spans.get(i, ())],
+        rows = [{"n_words": int(n), "spans": _merged(spans.get(i, ())),
                  "item_ids": [x for x in items.get(i, ()) if x is not None]} for i, n in enumerate(words.counts())]
         span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("item_ids", pa.list_(pa.string()))]))
 
 
+def _merged(spans) -> list[dict]:
+    """Spans without overlaps, in order."""
+    out = []
+    for first, last in sorted(spans):
+        if out and out[-1]["last"] >= first:
+            out[-1]["last"] = max(out[-1]["last"], last)
+        else:
+            out.append({"first": first, "last": last})
+    return out
+
+
 def _finder(windows_of):
     @F.arrow_udf(_HITS)
     def hits(texts: pa.Array) -> pa.Array:
@@ -108,17 +120,19 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 13, text_column
     items = items.select(F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = 1 + total // slice_bytes
-    found = []
-    for k in range(slices):
+    names = [f"_hits_{k}" for k in range(slices)]
+    for k, name in enumerate(names):
         held = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == k).toArrow()
         windows_of = WindowSet(held["id"].to_pylist(), held["text"].combine_chunks() if held.num_rows else pa.array([], pa.string()), size)
-        found.append(_finder(docs.sparkSession.sparkContext.broadcast(windows_of))(F.col(text_column)))
-    names = [f"_hits_{k}" for k in range(slices)]
+        sent = docs.sparkSession.sparkContext.broadcast(windows_of)
+        docs = docs.withColumn(name, _finder(sent)(F.col(text_column)))
+        if slices > 1:  # one slice is done with before the next is sent
+            docs = stored(docs, "passages")
+            sent.destroy()
     spans = F.flatten(F.array(*(F.col(n)["spans"] for n in names)))
-    return (docs.withColumns(dict(zip(names, found, strict=True)))
-            .withColumns({"n_words": F.col(names[0])["n_words"],
-                          "hit_spans": F.when(F.size(spans) > 0, _joined(spans)).otherwise(spans),
-                          "item_ids": F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["item_ids"] for n in names)))))})
+    return (docs.withColumns({"n_words": F.col(names[0])["n_words"],
+                              "hit_spans": spans if slices == 1 else F.when(F.size(spans) > 0, _joined(spans)).otherwise(spans),
+                              "item_ids": F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["item_ids"] for n in names)))))})
             .withColumn("n_hit", F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"]))
             .drop(*names))
 

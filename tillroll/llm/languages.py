@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import text_bytes
+from tillroll.llm.words import PIECE_BYTES, text_bytes
 from tillroll.sources.tables import read_table
 
 FEATURES = 4096
@@ -35,15 +35,20 @@ _LETTERS = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range
 def ngram_profiles(texts: pa.Array) -> np.ndarray:
     """Unit vectors of damped counts of hashed 1- to 3-byte grams of letters."""
     data, offsets = text_bytes(pc.utf8_lower(texts.fill_null("")))
-    letters = _LETTERS[data]
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
     counts = np.zeros(len(texts) * FEATURES)
-    for n in (1, 2, 3):
-        code = letters[: len(letters) - n + 1] * np.uint32(0x9E3779B1)
-        for i in range(1, n):
-            code = (code ^ letters[i : len(letters) - n + 1 + i]) * np.uint32(0x85EBCA6B + 2 * n)
-        whole = owner[: len(code)] == owner[n - 1 :]
-        counts += np.bincount(owner[: len(code)][whole] * FEATURES + (code[whole] >> np.uint32(20)), minlength=len(counts))
+    for at in range(0, len(data), PIECE_BYTES):
+        # n-grams that begin in a piece may end in the next
+        end = min(at + PIECE_BYTES + 2, len(data))
+        letters, owner = _LETTERS[data[at:end]], np.repeat(np.arange(len(texts)), np.diff(np.clip(offsets, at, end)))
+        for n in (1, 2, 3):
+            size = min(PIECE_BYTES, len(letters) - n + 1)
+            if size <= 0:
+                continue
+            code = letters[:size] * np.uint32(0x9E3779B1)
+            for i in range(1, n):
+                code = (code ^ letters[i : size + i]) * np.uint32(0x85EBCA6B + 2 * n)
+            whole = owner[:size] == owner[n - 1 : size + n - 1]
+            counts += np.bincount(owner[:size][whole] * FEATURES + (code[whole] >> np.uint32(20)), minlength=len(counts))
     out = np.sqrt(counts.reshape(len(texts), FEATURES))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 

@@ -17,8 +17,6 @@ from tillroll.sources.tables import read_table
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-#: Lengths up to here are told apart one by one, longer ones in steps of a 64th.
-EXACT_LENGTHS = 512
 #: Texts of one bucket that are numbered together.
 TEXTS_NUMBERED_TOGETHER = 10_000
 
@@ -28,32 +26,44 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")), F.lit(0)).cast("long")
 
 
-def bucket_limits(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
     """The limits, at most `buckets` of the rising `lengths`, that leave the least padding.
 
-    counts and totals: texts up to each length since the one before, and their tokens.
+    counts: the texts of each length. If the bucket that ends at length j begins after i, the padding up
+    to j is a line in length j, with a slope and height that depend on i alone. The lowest of the lines so
+    far is found by moving along their lower hull, so each bucket takes one pass over the lengths.
     """
-    n, tokens = np.concatenate(([0], np.cumsum(counts))), np.concatenate(([0], np.cumsum(totals)))
-    lengths = np.concatenate(([0], lengths))
-    best, cuts = np.full(len(lengths), np.inf), []
-    best[0] = 0
-    for _ in range(min(buckets, len(lengths) - 1)):
-        padding, cut = np.full(len(lengths), np.inf), np.zeros(len(lengths), int)
-        padding[0] = 0
-        for j in range(1, len(lengths)):
-            cost = best[:j] + lengths[j] * (n[j] - n[:j]) - (tokens[j] - tokens[:j])
-            cut[j] = cost.argmin()
-            padding[j] = cost[cut[j]]
+    sizes = [0, *lengths.tolist()]
+    n = [0, *np.cumsum(counts).tolist()]
+    tokens = [0, *np.cumsum(lengths * counts).tolist()]
+    best, cuts = [0] + [None] * len(lengths), []
+    for _ in range(min(buckets, len(lengths))):
+        padding, cut, hull, at = [None] * len(sizes), [0] * len(sizes), [], 0
+        for j in range(1, len(sizes)):
+            if best[j - 1] is not None:
+                line = (-n[j - 1], best[j - 1] + tokens[j - 1], j - 1)
+                while len(hull) - at >= 2 and _never_lowest(hull[-2], hull[-1], line):
+                    hull.pop()
+                hull.append(line)
+            while len(hull) - at >= 2 and hull[at + 1][0] * sizes[j] + hull[at + 1][1] <= hull[at][0] * sizes[j] + hull[at][1]:
+                at += 1
+            if hull:
+                slope, height, cut[j] = hull[at]
+                padding[j] = slope * sizes[j] + height + sizes[j] * n[j] - tokens[j]
         best = padding
         cuts.append(cut)
-    at, limits = len(lengths) - 1, []
+    at, limits = len(lengths), []
     for cut in reversed(cuts):
-        if at:
-            limits.append(int(lengths[at]))
-            at = cut[at]
+        limits.append(sizes[at])
+        at = cut[at]
     return np.array(limits[::-1], np.int64)
 
 
+def _never_lowest(a: tuple, b: tuple, c: tuple) -> bool:
+    """Whether, of three lines of falling slope, the middle one is nowhere below both others."""
+    return (c[1] - a[1]) * (a[0] - b[0]) <= (b[1] - a[1]) * (a[0] - c[0])
+
+
 def pack(lengths: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, length_column: str = "n_tokens") -> DataFrame:
     """Adds to each row its bucket_length, batch_id, slot in the batch and padding.
 
@@ -62,13 +72,9 @@ def pack(lengths: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_T
     are null there. Every row is returned; columns of the new names are replaced.
     """
     length = F.col(length_column)
-    step = F.greatest(F.lit(1), F.pow(2.0, F.floor(F.log2(length)) - 6)).cast("long")
-    grid = F.when(length <= EXACT_LENGTHS, length).otherwise(F.ceil(length / step) * step)
-    seen = (lengths.where(length > 0).groupBy(grid.alias("grid"))
-            .agg(F.max(length).alias("longest"), F.count("*").alias("n"), F.sum(length).alias("tokens"))
-            .orderBy("grid").toPandas())
-    limits = bucket_limits(*(seen[c].to_numpy(np.int64) for c in ("longest", "n", "tokens")), buckets)
-    within = np.bincount(np.searchsorted(limits, seen["longest"]), seen["n"], len(limits)).astype(int)
+    seen = lengths.where(length > 0).groupBy(length.alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas()
+    limits = bucket_limits(*(seen[c].to_numpy(np.int64) for c in ("length", "n")), buckets)
+    within = np.bincount(np.searchsorted(limits, seen["length"]), seen["n"], len(limits)).astype(int)
     bucket = sum((F.when(length > int(x), 1).otherwise(0) for x in limits), F.lit(1))
     of_bucket = lambda values: F.element_at(F.array(*(F.lit(int(x)) for x in values)).cast("array<bigint>"), F.col("_bucket"))
     groups = np.ceil(within / TEXTS_NUMBERED_TOGETHER)

@@ -26,6 +26,8 @@ from tillroll.sources.tables import read_table
 
 #: Bytes of records after which a frame ends.
 FRAME_BYTES = 1 << 20
+#: Bytes of records that a task reads back, about.
+READ_BYTES = 32 << 20
 #: Payloads from this size on are stored once; later copies refer to the first.
 LEAST_SHARED_BYTES = 1000
 
@@ -151,6 +153,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(list(kinds.items())))
 
     frames = index.groupBy("archive", "frame").agg(F.collect_list(F.struct("first_byte", "n_bytes")).alias("places"))
+    # the index is small, what it names is not: as many tasks as the records ask for
+    tasks = 1 + (index.agg(F.sum("n_bytes")).first()[0] or 0) // READ_BYTES
+    frames = frames.repartition(int(tasks), "archive", "frame")
     return frames.mapInArrow(read, "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary")
 
 
