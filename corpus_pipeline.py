@@ -28,8 +28,14 @@ def _beside(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters (null and empty ones too) and those between two languages."""
-    said = identify(_beside(docs), learn_languages(docs))
+    """Drops documents without letters (null and empty ones too) and those between two languages.
+
+    Without any labelled text no language can be told apart, and all documents stay.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs
+    said = identify(_beside(docs), model)
     return said.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("_row.*")
 
 
