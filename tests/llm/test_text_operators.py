@@ -155,6 +155,17 @@ def test_main_text_in_parts_named_like_others(spark):
     assert got == {i: f"story {i}" for i in range(13)}
 
 
+def test_main_text_without_forms_and_comments(spark):
+    bodies = ["<article><p>Story</p><form>Your mail</form></article>",
+              "<article><p>Story</p><div id='comments' class='comments-area'><p>rude</p></div></article>",
+              "<head><title>t</title><meta charset=utf-8><p>Story",
+              "<html><head><link rel=x><body><p>Story</p><form>Your mail</form></body></html>",
+              "<article><div class='post has-comments'>Story</div><ol class='comment-list'><li>rude</li></ol></article>"]
+    pages = spark.createDataFrame([(i, f"http://h{i}/", b) for i, b in enumerate(bodies)], "page_id int, url string, html string")
+    assert {r.text for r in extract_text(pages).collect()} == {"Story"}
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark, scratch_dir):
     rows = [("1", "http://a b", b"x" * 2000), ("2", None, b"x" * 2000), ("3", "u", b""), ("4", "u", None), ("5", "u", bytes(range(256)))]
     index = write_archives(share_payloads(spark.createDataFrame(rows, "record_id string, url string, payload binary")), scratch_dir, frame_bytes=500)

@@ -41,6 +41,10 @@ _LABELS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " dialog disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies reply search"
     " share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: What readers wrote: names in class or id that begin so.
+_COMMENTS = re.compile(r"(comments?|disqus|respond)(?![a-z])")
+#: What a page's head may hold; anything else ends it, closed or not.
+_HEAD = set("base link meta noscript script style template title".split())
 #: Tags that end an open one of the same kind.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _HOLDERS = set("article main section div ul ol dl table tr td th blockquote body".split())
@@ -55,8 +59,9 @@ def page_blocks(page: str) -> tuple[list, list]:
     returned; its unclear parts are counted among different articles.
     """
     stack, parts, blocks, seen, at = [], [], [], [], 0
-    # of each open element: tag, whether it is dropped, its article, its first part if it is counted, the counted subtrees it is in
-    root = ("", False, NO_ARTICLE, None, ())
+    # of each open element: tag, whether it is dropped, its article, its first part if it is counted,
+    # the counted subtrees it is in, and whether it is in a form
+    root = ("", False, NO_ARTICLE, None, (), False)
     pieces, found_article, subtrees, unclear = [], False, {}, {}
 
     def hashed(said: list, seed: int = 0) -> int:
@@ -67,14 +72,14 @@ def page_blocks(page: str) -> tuple[list, list]:
             text = " ".join(html.unescape("".join(pieces)).split())
             top = stack[-1] if stack else root
             if text and not top[1]:
-                blocks.append((text, top[2], top[4]))
+                blocks.append((text, top[2], top[4], top[5]))
             pieces.clear()
 
     def close(depth: int):
         while len(stack) > depth:
             if stack[-1][0] not in _INLINE:
                 end_block()
-            tag, _, article, first, held = stack.pop()
+            tag, _, article, first, held, _ = stack.pop()
             if first is not None:
                 inside = article == ARTICLE
                 (unclear if inside else subtrees)[held[-1]] = hashed(parts[first:], seed=int(inside))
@@ -95,6 +100,10 @@ def page_blocks(page: str) -> tuple[list, list]:
             if depth is not None:
                 close(depth)
             continue
+        if tag not in _HEAD and tag != "head":
+            at_head = next((i for i, open_element in enumerate(stack) if open_element[0] == "head"), None)
+            if at_head is not None:
+                close(at_head)
         if tag in _RAW and not m[3].endswith("/"):
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
@@ -112,11 +121,12 @@ def page_blocks(page: str) -> tuple[list, list]:
         top = stack[-1] if stack else root
         if tag not in _INLINE:
             end_block()
-        names, words, main = set(), set(), tag == "main"
+        names, words, main, comments = set(), set(), tag == "main", False
         for kind, *value in _NAMES.findall(m[3]) if m[3] else ():
             value = "".join(value).lower()
             main |= kind.lower() == "role" and "main" in value.split()
             words.update(re.split(r"[^a-z]+", value))
+            comments |= any(map(_COMMENTS.match, value.split()))
             if kind.lower() != "id" or top[2] == NO_ARTICLE:  # in an article, ids are targets of links
                 names.update(value.split())
         named = tag not in _UNNAMED and not _LABELS.isdisjoint(names)
@@ -126,18 +136,19 @@ def page_blocks(page: str) -> tuple[list, list]:
         elif article == NO_ARTICLE and tag == "article":
             article, dropped = ASIDE if dropped or named else ARTICLE, False
         else:
-            dropped |= tag in _FURNITURE or tag == "header" and article == NO_ARTICLE or named
+            dropped |= tag in _FURNITURE or tag == "header" and article == NO_ARTICLE or named or comments and tag not in _UNNAMED
+            dropped |= tag == "form" and article == ARTICLE
         found_article |= article == ARTICLE
         if article != ARTICLE:
             counted = tag not in _INLINE
         else:
-            counted = top[2] == ARTICLE and tag not in _INLINE and tag not in _UNNAMED and (tag == "form" or not _LABELS.isdisjoint(words))
+            counted = top[2] == ARTICLE and tag not in _INLINE and tag not in _UNNAMED and not _LABELS.isdisjoint(words)
         held = () if article == ARTICLE != top[2] else top[4]
         if counted:
             held = (*held, len(seen))
             seen.append(tag)
         parts.append(f"<{tag}")
-        stack.append((tag, dropped, article, len(parts) - 1 if counted else None, held))
+        stack.append((tag, dropped, article, len(parts) - 1 if counted else None, held, top[5] or tag == "form"))
     text(page[at:])
     end_block()
     close(0)
@@ -145,9 +156,11 @@ def page_blocks(page: str) -> tuple[list, list]:
     if found_article:
         blocks = [b for b in blocks if b[1] == ARTICLE]
         if unclear:
-            scopes.append({"content": hashed([said for said, _, _ in blocks], seed=1), "subtrees": sorted(set(unclear.values()))})
+            scopes.append({"content": hashed([b[0] for b in blocks], seed=1), "subtrees": sorted(set(unclear.values()))})
+    elif not all(b[3] for b in blocks):  # a form around the whole page holds its text
+        blocks = [b for b in blocks if not b[3]]
     every = subtrees | unclear
-    return [(said, [every[i] for i in held]) for said, _, held in blocks], scopes
+    return [(b[0], [every[i] for i in b[2]]) for b in blocks], scopes
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
