@@ -1,5 +1,7 @@
 """Reports and checks on the receipt tables against reference SQL, and the model comparison against numpy."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from .conftest import sf_dir
 
 CASES = [
     ("customer_retention", sql.CUSTOMER_RETENTION_SQL),
+    ("customers_in_any_period", sql.CUSTOMERS_IN_ANY_PERIOD_SQL),
     ("product_affinity", sql.PRODUCT_AFFINITY_SQL),
     ("imputation_trend", sql.IMPUTATION_TREND_SQL),
     ("monthly_category_sales", sql.MONTHLY_CATEGORY_SALES_SQL),
@@ -55,3 +58,19 @@ def test_missing_numbers_are_no_failure(spark, scratch_dir):
         table.withColumns({c: F.lit("(null)") for c in numbers.get(name, [])}).write.parquet(f"{scratch_dir}/{name}.parquet")
     audit = {r.check_name: r.rows_failed for r in jobs.receipt_integrity_audit(spark, scratch_dir).collect()}
     assert audit["total_price"] == audit["price"] == audit["quantity"] == 0
+
+
+def test_combinations_of_baseline_values(spark):
+    d = sf_dir("sf0.001")
+    rows = spark.read.parquet(f"{d}/patient_progress.parquet").toPandas()
+    fold = np.array([int(hashlib.md5(f"7:{n}".encode()).hexdigest()[:8], 16) % 10 for n in rows.patient_no])
+    y = rows.progression.to_numpy(float)
+    got = {r.features: r for r in ml.baseline_feature_search(spark, d).collect()}
+    assert len(got) == 1023
+    for names in ("bmi", "age,sex,s6", ",".join(ml.BASELINE_VALUES)):
+        x = np.column_stack([np.ones(len(rows)), rows[names.split(",")].to_numpy(float)])
+        guess = np.empty(len(rows))
+        for k in range(10):
+            guess[fold == k] = x[fold == k] @ np.linalg.lstsq(x[fold != k], y[fold != k], rcond=None)[0]
+        assert got[names].rmse == pytest.approx(np.sqrt(np.mean((guess - y) ** 2)), rel=1e-6)
+        assert got[names].r2 == pytest.approx(1 - np.sum((guess - y) ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-6)

@@ -124,3 +124,9 @@ def test_deliveries_of_headers_only(spark, scratch_dir):
     assert {(r.table_name, r.rows) for r in loaders.register_external_json(spark, d).collect()} == {("x", 0), ("iidwy", 0)}
     assert {tuple(r) for r in loaders.load_audit(spark, d).collect()} == {("x", 0, 0, 0), ("iidwy", 0, 0, 0)}
     assert [(r.rows_before, r.rows_after) for r in loaders.csv_dir_to_lake(spark, d).collect()] == [(0, 0)] * 3
+
+
+def test_columns_that_hold_the_same_values(spark, scratch_dir):
+    d = deliver(spark, scratch_dir, ("a.csv", "Retailer,n\nr1,1\nr2,2\nr2,\n"), ("b.csv", "store,Other\nr1,1\nr2,2\nr3,9\n"), ("c.csv", "Other,n\n"))
+    got = {(r.column_a, r.column_b): (r.values_a, r.values_b, r.shared, r.proposed) for r in landing.column_matches(spark, d).collect()}
+    assert got == {("Retailer", "store"): (2, 3, 2, True), ("Other", "n"): (3, 2, 2, False)}

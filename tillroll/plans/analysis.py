@@ -15,7 +15,7 @@ from tillroll.functions.cleaning import sentinel_to_null
 from tillroll.functions.datetime import utc_to_fixed_offset
 from tillroll.operators import imputation as imp
 from tillroll.operators.ml import train_test_split
-from tillroll.operators.receipts import text_key
+from tillroll.operators.receipts import retailer_lookup, text_key
 from tillroll.plans.receipts import Imputation, fact_rows, report_rows, stored_levels
 from tillroll.session import run_dir
 from tillroll.sinks.catalog import computed_once
@@ -41,6 +41,29 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("customers") / size)
 
 
+def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers of each retailer in every run of months.
+
+    Stored are, per retailer and month, the customers by the month in which they came last
+    before. In a run of months, a customer counts in the first of them with a receipt: the one
+    whose month before lies outside the run. So any run is answered exactly from these
+    counts, and a new month only adds rows to them."""
+    t = read_tables(spark, data_dir, "receipts", "retailers")
+    retailers = retailer_lookup(t["retailers"])
+    receipts = t["receipts"].dropna(subset=["customer_id", "created_at"])
+    active = (receipts.join(retailers, receipts["retailer_id"] == retailers["_retailer_key"], "left")
+              .select(F.col("matched_retailer_id").alias("retailer_id"), "customer_id", _month(utc_to_fixed_offset("created_at")).alias("month")).distinct())
+    before = F.lag("month").over(Window.partitionBy("retailer_id", "customer_id").orderBy("month"))
+    returns = computed_once(active.withColumn("before", before).groupBy("retailer_id", "month", "before").agg(
+        F.count(F.lit(1)).alias("n")), "monthly-returns")
+    starts = returns.select(F.col("retailer_id").alias("_retailer"), F.col("month").alias("first_month")).distinct()
+    is_new = F.col("before").isNull() | (F.col("before") < F.col("first_month"))
+    new = (returns.join(starts, F.col("retailer_id").eqNullSafe(F.col("_retailer")) & (F.col("first_month") <= F.col("month")))
+           .groupBy("retailer_id", "first_month", F.col("month").alias("last_month")).agg(F.sum(F.when(is_new, F.col("n")).otherwise(0)).alias("n")))
+    so_far = Window.partitionBy("retailer_id", "first_month").orderBy("last_month").rowsBetween(Window.unboundedPreceding, 0)
+    return new.select("retailer_id", "first_month", "last_month", F.sum("n").over(so_far).alias("customers"))
+
+
 def product_affinity(spark: SparkSession, data_dir: str, min_receipts: int = 3) -> DataFrame:
     """Pairs of products on at least ``min_receipts`` common receipts, and how many
     times more often than by chance (lift).

@@ -115,3 +115,29 @@ RECEIPT_INTEGRITY_AUDIT_SQL = " UNION ALL ".join([
     _number("receiptitems", "quantity"),
     _repeated("receiptitems"),
 ])
+
+CUSTOMERS_IN_ANY_PERIOD_SQL = """
+WITH active AS (
+  SELECT DISTINCT ret.id AS retailer_id, customer_id, date_trunc('month', created_at - INTERVAL 7 HOUR)::DATE AS month
+  FROM receipts r LEFT JOIN retailers ret ON CAST(ret.id AS VARCHAR) = r.retailer_id
+  WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+months AS (SELECT DISTINCT retailer_id, month FROM active)
+SELECT a.retailer_id, a.month AS first_month, b.month AS last_month, count(DISTINCT c.customer_id) AS customers
+FROM months a JOIN months b ON a.retailer_id IS NOT DISTINCT FROM b.retailer_id AND a.month <= b.month
+JOIN active c ON c.retailer_id IS NOT DISTINCT FROM a.retailer_id AND c.month BETWEEN a.month AND b.month
+GROUP BY ALL"""
+
+LIVE_RECEIPT_CHECK_SQL = """
+WITH lines AS (SELECT DISTINCT receipt_id, receipt_item_id FROM receiptitemdetails),
+vals AS (
+  SELECT DISTINCT receipt_item_id, CAST(nullif(price, '(null)') AS DECIMAL(18,4)) AS price,
+    CAST(nullif(quantity, '(null)') AS DECIMAL(18,4)) AS quantity
+  FROM receiptitems),
+line_values AS (SELECT receipt_item_id, sum(CAST(price AS DECIMAL(19,4)) * CAST(quantity AS DECIMAL(19,4))) AS value
+  FROM vals WHERE price IS NOT NULL AND quantity IS NOT NULL GROUP BY 1),
+sums AS (
+  SELECT receipt_id, count(*) AS lines, count(*) FILTER (value IS NULL) AS lines_open, sum(value) AS item_total
+  FROM lines LEFT JOIN line_values USING (receipt_item_id) GROUP BY 1)
+SELECT id AS receipt_id, CAST(nullif(total_price, '(null)') AS DECIMAL(18,4)) AS total_price, coalesce(lines, 0) AS lines,
+  coalesce(lines_open, 0) AS lines_open, item_total, CAST(nullif(total_price, '(null)') AS DECIMAL(18,4)) - item_total AS difference
+FROM receipts LEFT JOIN sums ON receipt_id = id"""

@@ -193,3 +193,29 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
         F.col("max_length").cast("int").alias("max_length"),
         "inferred_type")
+
+
+def column_matches(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of master-table columns that hold the same values under different names.
+
+    Columns are compared by all their different values; ``proposed`` ones share at least
+    ``min_similarity`` of them (of those that either has) and never stand side by side in a file."""
+    parsed = parsed_once(inventory(spark, data_dir))
+    names = ops.master_column_names(parsed).groupBy("path").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "final"))), lambda s: s["final"]).alias("_names"))
+    cells = ops.record_maps(parsed.join(names, "path"), F.col("_names")).select(F.explode("cells").alias("column", "value"))
+    values = computed_once(cells.where("value is not null").distinct(), "column-values")
+    sizes = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs(sets: DataFrame) -> DataFrame:
+        return sets.select(F.explode("columns").alias("column_a"), "columns").select(
+            "column_a", F.explode("columns").alias("column_b")).where("column_a < column_b")
+
+    shared = pairs(values.groupBy("value").agg(F.collect_set("column").alias("columns"))).groupBy(
+        "column_a", "column_b").agg(F.count(F.lit(1)).alias("shared"))
+    apart = pairs(names.select(F.array_distinct("_names").alias("columns"))).distinct().withColumn("_together", F.lit(True))
+    similarity = F.col("shared") / (F.col("values_a") + F.col("values_b") - F.col("shared"))
+    return (shared.join(sizes.toDF("column_a", "values_a"), "column_a").join(sizes.toDF("column_b", "values_b"), "column_b")
+            .join(apart, ["column_a", "column_b"], "left")
+            .select("column_a", "column_b", "values_a", "values_b", "shared", similarity.alias("similarity"),
+                    ((similarity >= min_similarity) & F.col("_together").isNull()).alias("proposed")))

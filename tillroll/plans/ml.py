@@ -7,9 +7,12 @@
 
 from __future__ import annotations
 
+import itertools
+
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ml
@@ -123,3 +126,45 @@ def progression_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
         F.lit(line["n_train"]).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
         F.sqrt(squares / F.count("error")).alias("rmse"),
         (1 - squares / F.nullif(spread, F.lit(0.0))).alias("r2"))
+
+
+def _fold(id_column: str, seed: int, folds: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")).cast("binary"))
+    return (F.conv(F.left(digest, F.lit(8)), 16, 10).cast("long") % folds).cast("int")
+
+
+def baseline_feature_search(spark: SparkSession, data_dir: str, seed: int = 7, folds: int = 10) -> DataFrame:
+    """Cross-validated error of progression by least squares, on every combination of baseline values.
+
+    One pass over the patients sums all products of two columns per fold. A fit leaves a fold
+    out by subtracting its sums, and its error on that fold follows from them too, so no
+    combination reads the patients again. Where some fit has no single solution, the
+    errors are NULL."""
+    columns = [*BASELINE_VALUES, "progression"]
+    patients = read_table(spark, data_dir, "patient_progress").select(_fold(PATIENT_ID, seed, folds).alias("fold"), *(
+        F.col(c).cast("double").alias(c) for c in columns))
+    about = patients.agg(*(f(c).alias(f"{c}_{f.__name__}") for c in columns for f in (F.avg, F.stddev_pop))).first()
+    # columns near 0 and of like size keep the sums exact enough
+    scaled = [F.lit(1.0)] + [(F.col(c) - F.lit(about[f"{c}_avg"])) / F.lit(about[f"{c}_stddev_pop"] or 1.0) for c in columns]
+    cells = [(i, j) for i in range(len(scaled)) for j in range(i + 1)]
+    sums = patients.groupBy("fold").agg(*(F.sum(scaled[i] * scaled[j]).alias(f"m{i}_{j}") for i, j in cells)).drop("fold").toPandas()
+    moments = np.zeros((len(sums), len(scaled), len(scaled)))
+    for i, j in cells:
+        moments[:, i, j] = moments[:, j, i] = sums[f"m{i}_{j}"]
+    whole, rows, unit = moments.sum(axis=0), [], about["progression_stddev_pop"] or 0.0
+    for size in range(1, len(BASELINE_VALUES) + 1):
+        for chosen in itertools.combinations(range(len(BASELINE_VALUES)), size):
+            own, error = np.array([0, *(i + 1 for i in chosen)]), 0.0
+            for left_out in moments:
+                rest = whole - left_out
+                known = rest[np.ix_(own, own)]
+                if np.linalg.matrix_rank(known, hermitian=True) < len(own):
+                    error = None
+                    break
+                weights = np.append(np.linalg.solve(known, rest[own, -1]), -1.0)
+                both = np.append(own, len(scaled) - 1)
+                error += weights @ left_out[np.ix_(both, both)] @ weights
+            rmse = None if error is None else float(np.sqrt(max(error, 0.0) / whole[0, 0]) * unit)
+            r2 = None if error is None or not unit else float(1 - error / whole[-1, -1])
+            rows.append((",".join(BASELINE_VALUES[i] for i in chosen), size, rmse, r2))
+    return spark.createDataFrame(rows if len(sums) else [], "features string, n_features int, rmse double, r2 double")
