@@ -32,7 +32,7 @@ from tillroll.llm.words import UNSPACED, find_words, in_slices, mix, shingle_set
 from tillroll.sources.tables import read_table
 
 #: Shingles held at most while counting frequent ones in a task.
-COUNTED_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 4_000_000
 #: Frequent shingles whose order is kept; it steers the work, not the result.
 FREQUENT_SHINGLES = 1_000_000
 #: Texts from which on a shingle is hot, so that its list is too long for one task.
@@ -65,9 +65,12 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
     shingles that occur more than once among those a task holds at a time."""
     def count(batches):
         def repeated(held):
-            token, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(token[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["token", "n"])
+            every = np.concatenate(held)
+            held.clear()
+            every.sort()  # in place: there are many, and few of them repeat
+            again = np.flatnonzero(every[1:] == every[:-1])
+            token, n = np.unique(every[again], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64) + 1)], ["token", "n"])
 
         held, total = [], 0
         for batch in in_slices(batches, "text"):
@@ -76,7 +79,7 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
                 total += len(shingles)
                 if total >= COUNTED_AT_ONCE:
                     yield repeated(held)
-                    held, total = [], 0
+                    total = 0
         if held:
             yield repeated(held)
 
