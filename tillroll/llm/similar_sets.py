@@ -32,7 +32,7 @@ from tillroll.llm.words import UNSPACED, find_words, in_slices, mix, shingle_set
 from tillroll.sources.tables import read_table
 
 #: Shingles held at most while counting frequent ones in a task.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 #: Frequent shingles whose order is kept; it steers the work, not the result.
 FREQUENT_SHINGLES = 1_000_000
 #: Texts from which on a shingle is hot, so that its list is too long for one task.
