@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import ml
+from tillroll.operators import neighbours
 from tillroll.plans import ml as jobs
 from tillroll.plans import ml_sql as sql
 
@@ -22,6 +23,7 @@ CASES = [
     ("linreg_fit", sql.LINREG_FIT_SQL),
     ("linreg_predict", sql.LINREG_PREDICT_SQL),
     ("knn_classify", sql.KNN_CLASSIFY_SQL),
+    ("progression_neighbours", sql.PROGRESSION_NEIGHBOURS_SQL),
 ]
 
 
@@ -120,3 +122,34 @@ def test_far_and_extreme_rows_find_their_neighbours(spark):
         distance = np.sqrt(((train - row) ** 2).sum(axis=1))
         nearest = np.lexsort((np.arange(len(train)), distance))[:7]
         assert [got[i][rank] for rank in range(1, 8)] == nearest.tolist()
+
+
+@pytest.mark.parametrize("ball_rows,test_rows", [(1000, 2000), (40, 7)])
+def test_neighbours_by_ten_features(spark, monkeypatch, ball_rows, test_rows):
+    # Small balls and few pivots: most balls have several blocks, and some are never looked into.
+    monkeypatch.setattr(neighbours, "BALL_ROWS", ball_rows)
+    monkeypatch.setattr(neighbours, "MOST_BALLS", 12)
+    monkeypatch.setattr(neighbours, "TEST_ROWS", test_rows)
+    rng = np.random.default_rng(11)
+    train = np.vstack([rng.normal(size=(700, 10)), rng.normal(9, 0.1, size=(300, 10)), np.ones((60, 10)), [[1e7] * 10]])
+    test = np.vstack([rng.normal(size=(30, 10)), rng.normal(9, 0.1, size=(20, 10)), np.ones((1, 10)), [[-1e7] * 10]])
+    names = [f"x{i}" for i in range(10)]
+    frames = [spark.createDataFrame([(i, float(i % 7), *map(float, row)) for i, row in enumerate(rows)],
+                                    f"id long, y double, {', '.join(f'{c} double' for c in names)}") for rows in (train, test)]
+    got = {}
+    for r in neighbours.nearest_by_many_features(*frames, names, "id", "y", 25).collect():
+        assert r.train_value == r.train_id % 7
+        got.setdefault(r.test_id, {})[r.rank] = r.train_id
+    assert len(got) == len(test)
+    for i, row in enumerate(test):
+        nearest = np.lexsort((np.arange(len(train)), neighbours.distances(row[None, :], train)[0]))[:25]
+        assert [got[i][rank] for rank in range(1, 26)] == nearest.tolist()
+
+
+def test_neighbours_without_rows_or_features(spark):
+    rows = spark.createDataFrame([(1, 2.0, 5.0), (2, 4.0, 5.0), (3, 6.0, None)], "id long, y double, x double")
+    find = lambda train, test, names: sorted(
+        (r.test_id, r.rank, r.train_id) for r in neighbours.nearest_by_many_features(train, test, names, "id", "y", 2).collect())
+    assert find(rows.limit(0), rows, ["x"]) == find(rows, rows.limit(0), ["x"]) == []
+    assert find(rows, rows, ["x"]) == [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2)]
+    assert find(rows, rows.where("id = 1"), []) == [(1, 1, 1), (1, 2, 2)]

@@ -111,7 +111,7 @@ def train_test_split(df: DataFrame, id_col: str, seed: int = SPLIT_SEED,
 # k nearest neighbours
 
 
-def _collapse_duplicates(train: DataFrame, feature_cols: list[str], id_col: str,
+def collapse_duplicates(train: DataFrame, feature_cols: list[str], id_col: str,
                          keep: int, salts: int = 64) -> DataFrame:
     """Keep at most ``keep`` rows (smallest ids) per identical feature vector.
 
@@ -197,7 +197,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, feature_cols: list[str
     if need == 0:
         return spark.createDataFrame([], schema)
 
-    tr = _collapse_duplicates(
+    tr = collapse_duplicates(
         train.select(id_col, label_col, *[F.col(c).cast("double").alias(c) for c in feature_cols]),
         feature_cols, id_col, need)
     tr = tr.select(F.col(id_col).alias("train_id"), F.col(label_col).alias("train_label"),

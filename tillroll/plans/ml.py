@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import ml
+from tillroll.operators.neighbours import nearest_by_many_features
 from tillroll.sources.tables import read_table
 
 SAMPLE_ID = "sample_no"
@@ -168,3 +169,22 @@ def baseline_feature_search(spark: SparkSession, data_dir: str, seed: int = 7, f
             r2 = None if error is None or not unit else float(1 - error / whole[-1, -1])
             rows.append((",".join(BASELINE_VALUES[i] for i in chosen), size, rmse, r2))
     return spark.createDataFrame(rows if len(sums) else [], "features string, n_features int, rmse double, r2 double")
+
+
+def progression_neighbours(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = NEIGHBOUR_COUNTS) -> DataFrame:
+    """Progression of held-out patients as the mean of the k most similar training patients.
+
+    All baseline values count alike: each is divided by its standard deviation over the
+    training patients, and one that never varies there is left out. A patient lacking a
+    value, or without any training patients, gets no prediction."""
+    split = ml.train_test_split(read_table(spark, data_dir, "patient_progress"), PATIENT_ID)
+    train, test = split.where(~F.col("is_test")), split.where("is_test")
+    spread = train.agg(*(F.stddev_pop(F.col(c).cast("double")).alias(c) for c in BASELINE_VALUES)).first()
+    used = [c for c in BASELINE_VALUES if spread[c]]
+    scaled = {c: F.col(c).cast("double") / F.lit(spread[c]) for c in used}
+    found = nearest_by_many_features(train.withColumns(scaled), test.withColumns(scaled), used, PATIENT_ID, "progression", max(ks))
+    each_k = F.explode(F.array(*map(F.lit, ks))).alias("k")
+    guessed = found.select("*", each_k).where("rank <= k").groupBy(F.col("test_id").alias(PATIENT_ID), "k").agg(
+        F.avg("train_value").alias("predicted"), F.max("distance").alias("kth_distance"))
+    return test.select(PATIENT_ID, F.col("progression").cast("double").alias("actual"), each_k).join(
+        guessed, [PATIENT_ID, "k"], "left").select(PATIENT_ID, "k", "actual", "predicted", "kth_distance")

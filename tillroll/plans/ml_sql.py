@@ -77,3 +77,16 @@ FROM best b JOIN far USING (test_id, k)"""
 
 KNN_CLASSIFY_SQL = _knn(with_distance=False)
 EXACT_KNN_WITH_DISTANCE_SQL = _knn(with_distance=True)
+
+_BASELINE_VALUES = ["age", "sex", "bmi", "bp", "s1", "s2", "s3", "s4", "s5", "s6"]
+_SPREADS = ", ".join(f"nullif(stddev_pop({c}), 0) AS {c}" for c in _BASELINE_VALUES)
+_SQUARES = " + ".join(f"coalesce(power(te.{c} / sd.{c} - tr.{c} / sd.{c}, 2), 0)" for c in _BASELINE_VALUES)
+
+PROGRESSION_NEIGHBOURS_SQL = f"""WITH {_PATIENT_SPLIT},
+sd AS (SELECT {_SPREADS} FROM split WHERE NOT is_test),
+pairs AS (
+  SELECT te.patient_no, tr.patient_no AS train_no, te.progression AS actual, tr.progression, sqrt({_SQUARES}) AS distance
+  FROM split te, split tr, sd WHERE te.is_test AND NOT tr.is_test),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY patient_no ORDER BY distance, train_no) AS rn FROM pairs)
+SELECT patient_no, CAST(k AS INTEGER) AS k, any_value(actual) AS actual, avg(progression) AS predicted, max(distance) AS kth_distance
+FROM ranked JOIN (SELECT unnest([1, 23, 90]) AS k) ON rn <= k GROUP BY patient_no, k"""
