@@ -121,14 +121,20 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(imputed, spend)), F.lit(0.0)).alias("imputed_spend"))
 
 
+def facts_with_hidden_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fact rows with `is_test` on 30% of the item lines (else NULL), and the same rows with
+    the prices and quantities of these lines hidden."""
+    lines = read_table(spark, data_dir, "receiptitems").select("receipt_item_id").dropna().distinct()
+    hidden = train_test_split(lines, "receipt_item_id").where("is_test").select("receipt_item_id", "is_test")
+    facts = computed_once(fact_rows(spark, data_dir).join(hidden, "receipt_item_id", "left"), "backtest")
+    return facts, facts.withColumns({m: F.when(F.col("is_test").isNull(), F.col(m)) for m in ("price", "quantity")})
+
+
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each imputation level on known values: the values of 30% of the item
     lines are hidden, the levels computed from the rest, and the hidden plausible
     values compared with the first level that has one."""
-    lines = read_table(spark, data_dir, "receiptitems").select("receipt_item_id").dropna().distinct()
-    hidden = train_test_split(lines, "receipt_item_id").where("is_test").select("receipt_item_id", "is_test")
-    facts = computed_once(fact_rows(spark, data_dir).join(hidden, "receipt_item_id", "left"), "backtest")
-    known = facts.withColumns({m: F.when(F.col("is_test").isNull(), F.col(m)) for m in ("price", "quantity")})
+    facts, known = facts_with_hidden_lines(spark, data_dir)
     rows = imp.attach_levels(facts.where("is_test"), stored_levels(known))
 
     def case(measure: str, limit: int) -> Column:
