@@ -2,6 +2,7 @@
 
 import random
 
+from tillroll.llm import spellings
 from tillroll.llm.spellings import count_words, spelling_variants, words_in
 
 
@@ -33,3 +34,10 @@ def test_words_are_counted(spark):
     words = docs.select(words_in(docs["text"]).alias("w")).selectExpr("explode(w) as word")
     assert {tuple(r) for r in count_words(words, least_count=1).collect()} == {("straße", 1), ("strasse", 3), ("Ärger", 1), ("ärger", 1)}
     assert spelling_variants(count_words(words.limit(0))).count() == 0
+
+
+def test_a_vocabulary_is_never_broadcast(spark):
+    words = spark.createDataFrame([("colour", 9), ("color", 3), ("colours", 2)], "word string, n long")
+    for joined in (spelling_variants(words), spellings.near_words(spellings._coded(words))):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Broadcast" not in plan

@@ -78,7 +78,9 @@ def _coded(vocabulary: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.append_column("code", pa.array(reduced_codes(batch["word"]).view(np.int64)))
 
-    return stored(vocabulary.select("word", F.col("n").cast("long")).mapInArrow(code, "word string, n long, code long"), "vocabulary")
+    coded = vocabulary.select("word", F.col("n").cast("long")).mapInArrow(code, "word string, n long, code long")
+    # a vocabulary takes little room in a file, but many times that as a broadcast table
+    return stored(coded, "vocabulary").hint("merge")
 
 
 def _occurring(coded: DataFrame) -> np.ndarray:
@@ -117,9 +119,9 @@ def _roots(forms: DataFrame) -> DataFrame:
     paths = stored(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "roots")
     while not paths.where("moved").isEmpty():
         onward = paths.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        paths = stored(paths.join(onward, "root", "left").select(
+        paths = stored(paths.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "roots")
-    return paths.select("word", "root")
+    return paths.select("word", "root").hint("merge")
 
 
 def spelling_variants(vocabulary: DataFrame, dominance: int = 2) -> DataFrame:
