@@ -5,11 +5,13 @@ import glob
 import gzip
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import loaders, receipts
+from tillroll.sinks.catalog import at_once
 from tillroll.streaming import file_drops, receipts as receipt_stream
 
 from . import landing_reference as ref
@@ -167,3 +169,13 @@ def test_file_drop_stream(spark, scale, scratch_dir):
            for r in file_drops.load_log(spark, out).collect()}
     assert got == expected
     assert file_drops.load_log(spark, out).count() == len(expected)
+
+
+def test_catalog_statements_overlap_and_keep_their_order():
+    together = threading.Barrier(4, timeout=20)
+
+    def statement(n):
+        together.wait()  # goes on only when four wait
+        return n
+
+    assert at_once(statement, range(8)) == list(range(8))
