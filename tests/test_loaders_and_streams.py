@@ -179,3 +179,19 @@ def test_catalog_statements_overlap_and_keep_their_order():
         return n
 
     assert at_once(statement, range(8)) == list(range(8))
+
+
+def test_a_delivery_adds_one_file_per_table(spark, tmp_path):
+    content = "id,v\n" + "".join(f"{i},{i % 7}\n" for i in range(400))
+    files = [(n, "o", "/landing/o/inbound", f"part{name}.csv", content) for n, name in enumerate("abc")]
+    (spark.createDataFrame(files, "file_id long, org_code string, dir_path string, file_name string, content string")
+     .withColumns({"owner": F.lit("o"), "created_at": F.current_timestamp(), "modified_at": F.current_timestamp()})
+     .write.parquet(f"{tmp_path}/landed_files.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = loaders.delivery_delta_load(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r.records_new for r in report] == [400] * 3
+    folders = glob.glob(f"{tmp_path}/out/records/table_name=*")
+    assert [len(glob.glob(f"{f}/*.parquet")) for f in folders] == [1] * 3
