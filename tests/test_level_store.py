@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import level_store as store
+from tillroll.operators import imputation as imp
+from tillroll.operators import receipts as rc
 from tillroll.plans import receipts
 
 from .conftest import sf_dir
@@ -42,3 +44,23 @@ def test_the_report_looks_values_up_once(spark):
     imputation = receipts.Imputation(spark, sf_dir("sf0.001"))
     plan = receipts.report_rows(imputation)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 4  # the receipts' sums and three category names
+
+
+def test_only_rows_that_use_levels_are_looked_up(spark):
+    imputation = receipts.Imputation(spark, sf_dir("odd"))
+    used = imp.uses_levels()
+    values = [imp.imputed_price(), imp.imputed_quantity(), imp.item_total_contribution(), imp.imputed_price(True), imp.imputed_quantity(True)]
+    every, some = (sorted(map(str, rows.select("receipt_id", "receipt_item_id", *values).collect())) for rows in (imputation.rows, imputation.used))
+    assert every == some
+    assert 0 < imputation.facts.where(used).count() < imputation.facts.count()
+    plan = receipts.impute_price(spark, sf_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join " not in plan  # the other rows stay where they are
+
+
+def test_lines_are_shuffled_twice_only_for_hot_keys(spark, monkeypatch):
+    def facts():
+        rows = receipts.fact_rows(spark, sf_dir("odd"))
+        return "LeftAnti" in rows._jdf.queryExecution().optimizedPlan().toString(), sorted(map(str, rows.collect()))
+    plain, rows = facts()
+    monkeypatch.setattr(rc, "HOT_ROWS", -10**9)
+    assert (plain, True, rows) == (False, *facts())
