@@ -109,7 +109,12 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and units per month, primary category and retailer type after
     imputation, with the part of the spend that rests on imputed values. Report
     rows equal in every column count once."""
-    rows = report_rows(Imputation(spark, data_dir)).where(F.col("receipt_item_id").isNotNull()).distinct()
+    report = report_rows(Imputation(spark, data_dir)).where(F.col("receipt_item_id").isNotNull())
+    # columns that only tell rows apart are compared by their digest, which is shorter
+    used = ["receipt_id", "receipt_item_id", "receipt_created_at_timestamp", "receipt_item_primary_category_name", "retailer_type",
+            "receipt_item_price", "receipt_item_price_imputed_flag", "receipt_item_quantity", "receipt_item_quantity_imputed_flag"]
+    others = F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in report.columns if c not in used)))
+    rows = report.select(*used, F.unhex(F.md5(others)).alias("others")).distinct()
     spend = F.col("receipt_item_price") * F.col("receipt_item_quantity")
     imputed = F.col("receipt_item_price_imputed_flag") | F.col("receipt_item_quantity_imputed_flag")
     return rows.groupBy(
