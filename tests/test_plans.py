@@ -3,7 +3,7 @@ no windows over fact rows, a distributed top-n."""
 
 import pytest
 
-from tillroll.operators.imputation import mean_level_stats
+from tillroll.operators.imputation import LEVELS, attach_levels, mean_level_stats
 from tillroll.plans import landing, receipts
 
 from .conftest import sf_dir
@@ -59,3 +59,11 @@ def test_csv_parsing_stays_in_the_jvm(spark, capsys):
     plan = plan_of(landing.csv_scan_strings(spark, sf_dir("sf0.001")), capsys)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "regexp_extract_all" in plan
+
+
+def test_small_levels_leave_the_facts_where_they_are(spark, capsys):
+    facts = spark.createDataFrame([("r", "u", "b", "c", "F", "mass", "BA", "TX")], ", ".join(
+        f"{k} string" for k in ("retailer_id", "global_product_id", "brand_id", "primary_category_id", "gender", "retailer_type", "education", "state")))
+    levels = {lv.number: facts.select(*lv.keys).distinct().selectExpr("*", "1D as avg_price", "2D as avg_quantity") for lv in LEVELS}
+    plan = plan_of(attach_levels(facts, levels), capsys)
+    assert plan.count(") BroadcastHashJoin") == 7 and "SortMergeJoin" not in plan
