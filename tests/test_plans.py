@@ -4,6 +4,7 @@ no windows over fact rows, a distributed top-n."""
 import pytest
 
 from tillroll.operators.imputation import LEVELS, attach_levels, mean_level_stats
+from tillroll.operators.ml import mark_test_rows, train_test_split
 from tillroll.plans import landing, receipts
 
 from .conftest import sf_dir
@@ -67,3 +68,10 @@ def test_small_levels_leave_the_facts_where_they_are(spark, capsys):
     levels = {lv.number: facts.select(*lv.keys).distinct().selectExpr("*", "1D as avg_price", "2D as avg_quantity") for lv in LEVELS}
     plan = plan_of(attach_levels(facts, levels), capsys)
     assert plan.count(") BroadcastHashJoin") == 7 and "SortMergeJoin" not in plan
+
+
+def test_rows_sharing_ids_are_split_like_their_ids(spark):
+    ids = spark.range(50).toDF("n")
+    wanted = {r.n for r in train_test_split(ids, "n").where("is_test").collect()}
+    marked = mark_test_rows(ids.union(ids), ids).where("is_test").collect()
+    assert len(marked) == 30 and {r.n for r in marked} == wanted

@@ -75,6 +75,20 @@ def train_test_split(df: DataFrame, id_col: str, seed: int = SPLIT_SEED,
     partitioning.
     """
     rows = df.withColumn("_digest", split_digest(id_col, seed))
+    return rows.withColumn("is_test", _is_test(rows, id_col, test_share, digits_per_round, exact_rank_rows)).drop("_digest")
+
+
+def mark_test_rows(df: DataFrame, ids: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``is_test`` to rows that may share ids: what ``train_test_split`` gives their id
+    among the different ids, ``ids`` (one column, named as in ``df``). Rows are not shuffled for it."""
+    id_col = ids.columns[0]
+    cut = _is_test(ids.withColumn("_digest", split_digest(id_col, seed)), id_col)
+    return df.withColumn("_digest", split_digest(id_col, seed)).withColumn("is_test", cut).drop("_digest")
+
+
+def _is_test(rows: DataFrame, id_col: str, test_share: float = TEST_SHARE, digits_per_round: int = 3,
+             exact_rank_rows: int = 200_000) -> Column:
+    """Whether a row, by its id and ``_digest``, is a test row among ``rows``."""
     n = rows.count()
     remaining = math.ceil(test_share * n - 1e-9)
     prefix = ""
@@ -104,7 +118,7 @@ def train_test_split(df: DataFrame, id_col: str, seed: int = SPLIT_SEED,
         at_or_before_cut = (F.col("_digest") < F.lit(cut["_digest"])) | (
             (F.col("_digest") == F.lit(cut["_digest"])) & (F.col(id_col) <= F.lit(cut["_id"])))
         is_test = before | (in_group & at_or_before_cut)
-    return rows.withColumn("is_test", is_test).drop("_digest")
+    return is_test
 
 
 # ---------------------------------------------------------------------------

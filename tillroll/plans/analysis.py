@@ -14,9 +14,9 @@ from pyspark.sql.window import Window
 from tillroll.functions.cleaning import sentinel_to_null
 from tillroll.functions.datetime import utc_to_fixed_offset
 from tillroll.operators import imputation as imp
-from tillroll.operators.ml import train_test_split
-from tillroll.operators.receipts import retailer_lookup, text_key
-from tillroll.plans.receipts import Imputation, fact_rows, report_rows, stored_levels
+from tillroll.operators.ml import mark_test_rows
+from tillroll.operators.receipts import receipt_item_facts, retailer_lookup, text_key
+from tillroll.plans.receipts import LEVEL_COLUMNS, Imputation, fact_rows, report_rows, stored_levels
 from tillroll.session import run_dir
 from tillroll.sinks.catalog import computed_once
 from tillroll.sources.tables import read_table, read_tables
@@ -126,12 +126,15 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(imputed, spend)), F.lit(0.0)).alias("imputed_spend"))
 
 
-def facts_with_hidden_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def facts_with_hidden_lines(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Fact rows with `is_test` on 30% of the item lines (else NULL), and the same rows with
-    the prices and quantities of these lines hidden."""
-    lines = read_table(spark, data_dir, "receiptitems").select("receipt_item_id").dropna().distinct()
-    hidden = train_test_split(lines, "receipt_item_id").where("is_test").select("receipt_item_id", "is_test")
-    facts = computed_once(fact_rows(spark, data_dir).join(hidden, "receipt_item_id", "left"), "backtest")
+    the prices and quantities of these lines hidden. They have the columns that the levels
+    need, and `columns`."""
+    t = read_tables(spark, data_dir, "receipts", "customers", "receiptitemdetails", "receiptitems", "brands", "retailers")
+    lines = computed_once(t["receiptitems"].select("receipt_item_id").dropna().distinct(), "lines")
+    items = mark_test_rows(t["receiptitems"], lines).withColumn("is_test", F.when(F.col("is_test"), True))
+    facts = receipt_item_facts(t["receipts"], t["customers"], t["receiptitemdetails"], items, t["brands"], t["retailers"], marks=("is_test",))
+    facts = computed_once(facts.select(*LEVEL_COLUMNS, *columns, "is_test"), "backtest")
     return facts, facts.withColumns({m: F.when(F.col("is_test").isNull(), F.col(m)) for m in ("price", "quantity")})
 
 

@@ -137,7 +137,7 @@ def price_model(spark: SparkSession, data_dir: str, table: str = "item_price_mod
     To compare the two, the values of 30% of the item lines are hidden from both, and those
     lines are returned too. The model is stored as `table`; `estimated_price` prices other
     receipts with it."""
-    facts, known = facts_with_hidden_lines(spark, data_dir)
+    facts, known = facts_with_hidden_lines(spark, data_dir, "tertiary_category_id")
     model = replace_table(learn_prices(known), table)
     hidden = F.coalesce("is_test", F.lit(False))
     rows = imp.attach_levels(facts.where(hidden | imp.price_needs_imputing()), stored_levels(known))
