@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import imputation as imp
 from tillroll.operators.receipts import clean_items, text_key
+from tillroll.operators.sizing import broadcast_if_small
 from tillroll.plans.analysis import facts_with_hidden_lines
 from tillroll.plans.receipts import stored_levels
 from tillroll.sinks.catalog import computed_once, replace_table
@@ -126,7 +127,8 @@ def estimated_price(rows: DataFrame, model: DataFrame) -> DataFrame:
     rows = rows.withColumn("product", product_code("global_product_id"))
     for name, clue in PRICE_CLUES.items():
         said = model.where(F.col("clue") == name).select(F.col("value").alias(f"_{name}"), F.struct("off_by", "price").alias(f"by_{name}"))
-        rows = rows.join(said, _clue(clue) == F.col(f"_{name}"), "left")
+        # only clues with many values have the rows shuffled to meet them
+        rows = rows.join(broadcast_if_small(said, imp.SMALL_LEVEL_ROWS), _clue(clue) == F.col(f"_{name}"), "left")
     best = F.array_min(F.array_compact(F.array(*(F.col(f"by_{name}") for name in PRICE_CLUES))))
     return rows.select(*columns, F.coalesce(best["price"], F.lit(0.0)).alias("model_price"))
 
