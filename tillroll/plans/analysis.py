@@ -185,7 +185,10 @@ NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _failures(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """One row per check and different row that fails it, with its number of copies."""
+    """One row per check and different row that fails it, with its number of copies.
+
+    Keys that name nothing are found and stored first, from the keys alone. They should be few,
+    and the planner then doesn't shuffle whole rows to meet them."""
     columns = [F.col(c) for c in tables[name].columns]
     rows = tables[name].withColumn("_copies", F.lit(1).cast("long"))
     if name in WITHOUT_REPEATS:
@@ -195,9 +198,13 @@ def _failures(tables: dict[str, DataFrame], name: str) -> DataFrame:
     if name in WITHOUT_REPEATS:
         failed["repeated"] = copies - 1
     for check, (column, other, key) in REFERENCES[name].items():
-        known = tables[other].select(text_key(key).alias(f"_{check}")).distinct()
-        rows = rows.join(known, text_key(column) == known[f"_{check}"], "left")
-        failed[check] = F.when(F.col(column).isNotNull() & F.col(f"_{check}").isNull(), copies)
+        # keys of one type are compared as they are, which is shorter than their text
+        alike = tables[name].schema[column].dataType == tables[other].schema[key].dataType
+        as_key = F.col if alike else text_key
+        named = tables[name].select(as_key(column).alias(f"_{check}")).dropna().distinct()
+        missing = computed_once(named.join(tables[other].select(as_key(key).alias(f"_{check}")).distinct(), f"_{check}", "left_anti"), "missing-keys")
+        rows = rows.join(missing, as_key(column) == F.col(f"_{check}"), "left")
+        failed[check] = F.when(F.col(f"_{check}").isNotNull(), copies)
     return rows.select(
         F.lit(name).alias("table_name"),
         F.inline(F.array(*[F.struct(F.lit(check).alias("check_name"), n.alias("copies"))
