@@ -146,6 +146,19 @@ def test_neighbours_by_ten_features(spark, monkeypatch, ball_rows, test_rows):
         assert [got[i][rank] for rank in range(1, 26)] == nearest.tolist()
 
 
+def test_most_rows_are_never_compared():
+    rng = np.random.default_rng(5)
+    train, test = rng.normal(size=(60_000, 10)), rng.normal(size=(40, 10))
+    reach = np.sort(neighbours.distances(test, train), axis=1)[:, 19]
+    tiles = neighbours._tiles(train)
+    low, high = (np.array([end(train[t], axis=0) for t in tiles]) for end in (np.min, np.max))
+    visited = neighbours._from_boxes(test, low, high) <= reach[:, None]
+    assert visited.mean() < 0.5
+    for of, row, away in neighbours.nearest_pairs(test, np.full(len(test), np.inf), train, np.arange(len(train)), 20):
+        assert np.bincount(of).tolist() == [20] * len(test)
+        assert np.allclose(away[19::20], reach)
+
+
 def test_neighbours_without_rows_or_features(spark):
     rows = spark.createDataFrame([(1, 2.0, 5.0), (2, 4.0, 5.0), (3, 6.0, None)], "id long, y double, x double")
     find = lambda train, test, names: sorted(
