@@ -40,6 +40,22 @@ def test_only_a_category_whose_mode_moves_is_clipped_anew(spark, scratch_dir):
         ("1", "u", 1, 4.0), ("1", "u", 2, 62.0), ("2", "v", 1, 5.0), ("2", "v2", 1, 5.0), ("3", "w", 1, 1.0)]
 
 
+def test_older_stores_with_a_row_per_measure_are_read(spark, scratch_dir):
+    facts = receipts.computed_once(receipts.fact_rows(spark, sf_dir("odd")), "facts")
+    first, second = facts.where("receipt_id % 3 = 0"), facts.where("receipt_id % 3 > 0")
+    store.add_delivery(spark, scratch_dir, "a", first)
+    run = store._deliveries(spark, scratch_dir)[0].run
+    held = spark.read.parquet(f"{scratch_dir}/histogram").drop("run").cache()
+    assert held.count() == held.select("primary_category_id", "retailer_id", "global_product_id", "price", "quantity").distinct().count()
+    older = held.select("primary_category_id", "retailer_id", "global_product_id", "n", "bucket", F.expr(
+        "inline(array(struct('price' as measure, price as value), struct('quantity' as measure, quantity as value)))"))
+    older.write.mode("overwrite").partitionBy("bucket").parquet(f"{scratch_dir}/histogram/run={run}")
+    store.add_delivery(spark, scratch_dir, "b", second)
+    levels = store.current_levels(spark, scratch_dir)
+    assert _rows(levels) == _rows(receipts.stored_levels(facts))
+    assert "Aggregate" not in levels[1]._jdf.queryExecution().optimizedPlan().toString()  # its parts are summed once
+
+
 def test_the_report_looks_values_up_once(spark):
     imputation = receipts.Imputation(spark, sf_dir("sf0.001"))
     plan = receipts.report_rows(imputation)._jdf.queryExecution().optimizedPlan().toString()
