@@ -2,6 +2,7 @@
 with nulls, repeated rows and repeated keys."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import receipts as jobs
 from tillroll.plans import receipts_sql as sql
@@ -79,3 +80,21 @@ def test_both_cleaned_tables_are_stored(spark):
     jobs.clean_receipt_measures(spark, d, "cleaned_items", "cleaned_receipts")
     assert_same_rows(spark.table("cleaned_items"), d, sql.CLEAN_RECEIPT_MEASURES_SQL)
     assert_same_rows(spark.table("cleaned_receipts"), d, sql.RETYPE_NUMERIC_SQL)
+
+
+def test_the_report_is_shuffled_in_order_once_before_categories_are_named(spark, monkeypatch):
+    plans, replace_table = [], jobs.replace_table
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace_table(df, name)
+
+    monkeypatch.setattr(jobs, "replace_table", planned)
+    stored = jobs.receipt_report(spark, sf_dir("odd"), table="report_in_order")
+    assert plans[0].count("rangepartitioning") == 1
+    assert plans[0].index("BroadcastHashJoin") < plans[0].index("rangepartitioning")  # the plan's top comes first
+    files = {}
+    for file, *keys in stored.select(F.input_file_name(), "customer_id", "receipt_id").collect():
+        files.setdefault(file, []).append([(k is None, k or 0) for k in keys])
+    rows = [row for file in sorted(files) for row in files[file]]
+    assert rows == sorted(rows)
